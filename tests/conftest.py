@@ -63,7 +63,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 6)
+        return float(f"{value:.9g}")
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     return value
