@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import itemsets
 from tessera.operators import popularity as pop
 from tessera.session import read_table
 from tessera.sources.transactions import ALL_COUNTRIES, parse_export_lines, purchases
@@ -222,3 +223,56 @@ WITH {EXPORT_LINES_SQL}
 SELECT file_name, reason, count(DISTINCT line_no)::BIGINT AS lines
 FROM lines WHERE reason IS NOT NULL GROUP BY file_name, reason
 """
+
+
+# ---------------------------------------------------------------- market baskets
+
+MIN_PAIR_COUNT = 20
+MIN_SUPPORT = 0.01
+MIN_CONFIDENCE = 0.5
+
+
+def invoice_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct products of every transaction with a purchase."""
+    return itemsets.baskets(purchases(_lines(spark, folder)))
+
+
+def frequent_product_pairs(spark: SparkSession, folder: str, min_count: int = MIN_PAIR_COUNT) -> DataFrame:
+    """Product pairs bought together in at least ``min_count`` transactions."""
+    return itemsets.frequent_pairs(purchases(_lines(spark, folder)), min_count)
+
+
+def frequent_itemsets(spark: SparkSession, folder: str, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Itemsets of any size in at least a ``min_support`` share of baskets."""
+    return itemsets.frequent_itemsets(invoice_baskets(spark, folder), min_support)
+
+
+def association_rules(
+    spark: SparkSession, folder: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
+    """Rules with support, confidence and lift from the frequent itemsets."""
+    basket_items = invoice_baskets(spark, folder).persist()
+    n = basket_items.count()
+    found = itemsets.frequent_itemsets(basket_items, min_support)
+    return itemsets.association_rules(found, n, min_confidence)
+
+
+def sampled_frequent_itemsets(spark: SparkSession, folder: str, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Frequent itemsets estimated from a uniform sample of baskets."""
+    return itemsets.sampled_itemsets(invoice_baskets(spark, folder), min_support)
+
+
+INVOICE_BASKETS_SQL = f"""
+WITH {EXPORT_LINES_SQL}
+SELECT transaction_id, list_sort(list(DISTINCT product_id)) AS items,
+       count(DISTINCT product_id)::INT AS n_items
+FROM purchases GROUP BY transaction_id
+"""
+
+FREQUENT_PRODUCT_PAIRS_SQL = f"""
+WITH {EXPORT_LINES_SQL},
+lines_ AS (SELECT DISTINCT transaction_id, product_id FROM purchases)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*)::BIGINT AS support
+FROM lines_ a JOIN lines_ b ON a.transaction_id = b.transaction_id AND a.product_id < b.product_id
+GROUP BY 1, 2 HAVING count(*) >= {MIN_PAIR_COUNT}
+"""

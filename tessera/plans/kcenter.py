@@ -12,6 +12,7 @@ for a whole data set, (bucket, rank) for a coreset), and the earliest point wins
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -145,6 +146,19 @@ def _min_distance_to_array(coords: str, centers: str) -> Column:
     )
 
 
+# Largest (buckets x centers x dimensions) scored with literal expressions instead of a
+# broadcast table of centers.
+MAX_LITERAL_COORDS = 4096
+
+
+def _literal_bucket_distance(dim: int, state: dict[int, list[tuple[int, int, tuple]]]) -> Column:
+    expr = None
+    for b, cs in state.items():
+        d = geo.min_distance("coords", dim, [(rank, c) for rank, _, c in cs])
+        expr = F.when(F.col("bucket") == b, d) if expr is None else expr.when(F.col("bucket") == b, d)
+    return expr
+
+
 def weighted_coreset(points: DataFrame, dim: int, k: int, z: int, buckets: int) -> DataFrame:
     """Round one of distributed k-center with outliers.
 
@@ -174,10 +188,16 @@ def weighted_coreset(points: DataFrame, dim: int, k: int, z: int, buckets: int)
         for rank in range(1, m):
             if not active:
                 break
-            table = _bucket_centers_frame(spark, {b: state[b] for b in active})
-            scored = pts.join(F.broadcast(table), "bucket").select(
-                "bucket", "id", "coords", _min_distance_to_array("coords", "_centers").alias("_d")
-            )
+            live = {b: state[b] for b in active}
+            if len(live) * rank * dim <= MAX_LITERAL_COORDS:
+                scored = pts.where(F.col("bucket").isin(list(live))).select(
+                    "bucket", "id", "coords", _literal_bucket_distance(dim, live).alias("_d")
+                )
+            else:
+                table = _bucket_centers_frame(spark, live)
+                scored = pts.join(F.broadcast(table), "bucket").select(
+                    "bucket", "id", "coords", _min_distance_to_array("coords", "_centers").alias("_d")
+                )
             best = scored.groupBy("bucket").agg(
                 F.max(F.struct(F.col("_d"), (-F.col("id")).alias("_neg"), F.col("coords"))).alias("_b")
             ).collect()
@@ -187,25 +207,34 @@ def weighted_coreset(points: DataFrame, dim: int, k: int, z: int, buckets: int)
                     active.discard(b)
                     continue
                 state[b].append((rank, -int(r["_b"]["_neg"]), _key(r["_b"]["coords"])))
-        rows = [(b, [(rank, list(c)) for rank, _, c in cs]) for b, cs in state.items()]
-        table = spark.createDataFrame(
-            rows, "bucket INT, _centers ARRAY<STRUCT<rank: INT, coords: ARRAY<DOUBLE>>>"
-        )
-        nearest = F.aggregate(
-            F.col("_centers"),
-            F.struct(F.lit(float("inf")).alias("d"), F.lit(-1).alias("rank")),
-            lambda acc, c: F.least(
-                acc,
-                F.struct(
-                    F.sqrt(array_squared_distance(F.col("coords"), c["coords"])).alias("d"),
-                    c["rank"].alias("rank"),
+        if sum(len(cs) for cs in state.values()) * dim <= MAX_LITERAL_COORDS:
+            rank_expr = None
+            for b, cs in state.items():
+                near = geo.nearest_struct("coords", dim, [(rank, c) for rank, _, c in cs])["center_rank"]
+                rank_expr = (F.when(F.col("bucket") == b, near) if rank_expr is None
+                             else rank_expr.when(F.col("bucket") == b, near))
+            assigned = pts.select("bucket", rank_expr.alias("center_rank"))
+        else:
+            rows = [(b, [(rank, list(c)) for rank, _, c in cs]) for b, cs in state.items()]
+            table = spark.createDataFrame(
+                rows, "bucket INT, _centers ARRAY<STRUCT<rank: INT, coords: ARRAY<DOUBLE>>>"
+            )
+            nearest = F.aggregate(
+                F.col("_centers"),
+                F.struct(F.lit(float("inf")).alias("d"), F.lit(-1).alias("rank")),
+                lambda acc, c: F.least(
+                    acc,
+                    F.struct(
+                        F.sqrt(array_squared_distance(F.col("coords"), c["coords"])).alias("d"),
+                        c["rank"].alias("rank"),
+                    ),
                 ),
-            ),
-        )
+            )
+            assigned = pts.join(F.broadcast(table), "bucket").select(
+                "bucket", nearest["rank"].alias("center_rank")
+            )
         served = (
-            pts.join(F.broadcast(table), "bucket")
-            .select("bucket", nearest["rank"].alias("center_rank"))
-            .groupBy("bucket", "center_rank")
+            assigned.groupBy("bucket", "center_rank")
             .agg(F.count(F.lit(1)).alias("weight"))
             .collect()
         )
@@ -232,6 +261,30 @@ def _uncovered_expr(coords: str, dim: int, centers: Sequence[tuple[int, int, tup
     return d >= F.lit(float(cover))
 
 
+def cover_bound(points: DataFrame, dim: int, radius: float, span: float) -> int:
+    """Upper bound on the weight any ball of ``radius`` can hold.
+
+    Weights are summed per grid cell of width just above ``radius``; a ball lies inside the
+    3^g block of cells around its center's cell, so the heaviest block bounds every ball.
+    Only per-cell sums are shuffled.
+    """
+    width = geo.grid_width(radius, span)
+    g = min(dim, geo.MAX_GRID_DIMS)
+    cells = [F.floor(t / F.lit(width)).cast("long") for t in geo.coordinate_terms("coords", g)]
+    per_cell = points.groupBy(*[c.alias(f"_c{i}") for i, c in enumerate(cells)]).agg(
+        F.sum("weight").alias("_w")
+    )
+    blocks = F.array(
+        *[
+            F.struct(*[(F.col(f"_c{i}") + F.lit(o)).alias(f"_c{i}") for i, o in enumerate(offsets)])
+            for offsets in itertools.product((-1, 0, 1), repeat=g)
+        ]
+    )
+    spread = per_cell.select(F.explode(blocks).alias("_b"), "_w")
+    best = spread.groupBy("_b").agg(F.sum("_w").alias("_s")).agg(F.max("_s")).collect()[0][0]
+    return int(best or 0)
+
+
 def greedy_cover(
     points: DataFrame, dim: int, k: int, z: float, alpha: float = 0.0, order_col: str = "ord"
 ) -> SearchResult:
@@ -254,6 +307,7 @@ def greedy_cover(
             return SearchResult([(int(first["ord"]), int(first["id"]), _key(first["coords"]))], 0.0, 0.0, 1)
         r0 = half_min_distance([c for _, c in taken])
         span = geo.coordinate_span(pts, dim)
+        total = pts.agg(F.sum("weight")).collect()[0][0] or 0
         r = r0
         guesses = 0
         while True:
@@ -261,6 +315,10 @@ def greedy_cover(
             if r == 0.0 or math.isinf(r):
                 raise ArithmeticError("radius search reached 0 or infinity before covering the points")
             ball, cover = (1 + 2 * alpha) * r, (3 + 4 * alpha) * r
+            if total - k * cover_bound(pts, dim, cover, span) > z:
+                # k cover balls cannot take in enough weight: this guess fails for certain.
+                r *= 2.0
+                continue
             pairs = (
                 geo.radius_join(pts, pts, dim, ball, span, left_cols=["ord"], right_cols=["ord", "weight"])
                 .select("left_ord", "left_id", "left_coords", "right_ord", "right_coords", "right_weight")
