@@ -6,6 +6,8 @@ returns the table the stream produced.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ RESERVOIR_SEED = 5
 
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_jobs.feed_stream(spark, table_path(folder, "txn_feed"))
+    return feed_jobs.feed_stream(spark, folder, os.path.basename(table_path(folder, "txn_feed")))
 
 
 def feed_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:

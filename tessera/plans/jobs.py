@@ -171,7 +171,7 @@ def two_round_clustering_job(point_lines: DataFrame, dataset: str, k: int, z: in
     coreset = kc.weighted_coreset(pts, dim, k, z, buckets)
     times["round1"] = time.perf_counter() - t
     t = time.perf_counter()
-    result = kc.greedy_cover(kc.coreset_points(coreset, k, z), dim, k, z, 2.0)
+    result = kc.solve_coreset(coreset, dim, k, z, buckets, 2.0)
     times["round2"] = time.perf_counter() - t
     t = time.perf_counter()
     objective = geo.kcenter_objective(pts, dim, kc.center_list(result), z).collect()[0]["objective"]

@@ -17,6 +17,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,7 +150,51 @@ def _min_distance_to_array(coords: str, centers: str) -> Column:
 
 # Largest (buckets x centers x dimensions) scored with literal expressions instead of a
 # broadcast table of centers.
-MAX_LITERAL_COORDS = 4096
+MAX_LITERAL_COORDS = 128
+# Largest bucket (points x dimensions) summarized inside one task; larger buckets advance
+# step by step over the whole table instead.
+MAX_TASK_COORDS = 20_000_000
+
+
+def _bucket_traversal(dim: int, m: int):
+    """Farthest-first traversal and weights of one bucket, vectorized with NumPy.
+
+    Points are taken in id order; distances add squared differences left to right and take
+    the square root, so every comparison matches the Spark expressions exactly.
+    """
+
+    def run(pdf):
+        pdf = pdf.sort_values("id", kind="stable")
+        ids = pdf["id"].to_numpy()
+        pts = np.array(pdf["coords"].tolist(), dtype="float64").reshape(len(ids), dim)
+
+        def dist(c):
+            total = np.zeros(len(ids))
+            for j in range(dim):
+                d = pts[:, j] - c[j]
+                total = total + d * d
+            return np.sqrt(total)
+
+        chosen = [0]
+        near = dist(pts[0])
+        for _ in range(1, m):
+            nxt = int(np.argmax(near))
+            if near[nxt] == 0.0:
+                break
+            chosen.append(nxt)
+            near = np.minimum(near, dist(pts[nxt]))
+        table = np.vstack([dist(pts[i]) for i in chosen])
+        owner = np.argmin(table, axis=0)
+        weights = np.bincount(owner, minlength=len(chosen))
+        return pd.DataFrame({
+            "bucket": int(pdf["bucket"].iloc[0]),
+            "center_rank": np.arange(len(chosen), dtype="int32"),
+            "id": ids[chosen].astype("int64"),
+            "coords": [pts[i].tolist() for i in chosen],
+            "weight": weights.astype("int64"),
+        })
+
+    return run
 
 
 def _literal_bucket_distance(dim: int, state: dict[int, list[tuple[int, int, tuple]]]) -> Column:
@@ -168,6 +214,9 @@ def weighted_coreset(points: DataFrame, dim: int, k: int, z: int, buckets: int)
     far (one row per bucket), ending in a per-bucket argmax. A center's weight is the number of
     the bucket's points nearest to it (earlier rank on ties).
 
+    When every bucket is small enough for one task (checked from the bucket sizes), each
+    bucket is summarized by one grouped NumPy function instead, in a single pass.
+
     Returns ``bucket, center_rank, id, coords, weight``.
     """
     if k < 1 or z < 0 or buckets < 1:
@@ -180,6 +229,14 @@ def weighted_coreset(points: DataFrame, dim: int, k: int, z: int, buckets: int)
         "id", "coords", F.pmod(F.col("id"), F.lit(buckets)).cast("int").alias("bucket")
     ).persist()
     try:
+        largest = pts.groupBy("bucket").count().agg(F.max("count")).collect()[0][0] or 0
+        if largest * dim <= MAX_TASK_COORDS:
+            summary = pts.groupBy("bucket").applyInPandas(
+                _bucket_traversal(dim, m),
+                "bucket INT, center_rank INT, id BIGINT, coords ARRAY<DOUBLE>, weight BIGINT",
+            )
+            rows = summary.collect()
+            return spark.createDataFrame(sorted(rows, key=lambda r: (r["bucket"], r["center_rank"])), summary.schema)
         firsts = pts.groupBy("bucket").agg(F.min(F.struct("id", "coords")).alias("_f")).collect()
         state: dict[int, list[tuple[int, int, tuple]]] = {
             int(r["bucket"]): [(0, int(r["_f"]["id"]), _key(r["_f"]["coords"]))] for r in firsts
@@ -365,6 +422,84 @@ def greedy_cover(
         pts.unpersist()
 
 
+# Largest weighted point set searched inside one task (a pairwise distance matrix of this
+# many points is about 70 MB); larger sets use the distributed search.
+MAX_LOCAL_POINTS = 3000
+
+
+def _local_search(dim: int, k: int, z: float, alpha: float):
+    """Greedy covering with radius doubling on a small weighted point set, in NumPy.
+
+    Same rules as :func:`greedy_cover`: points in ``ord`` order, earliest point on ties,
+    inclusive balls, strict coverage, distances added left to right.
+    """
+
+    def run(pdf):
+        pdf = pdf.sort_values("ord", kind="stable")
+        ords = pdf["ord"].to_numpy()
+        ids = pdf["id"].to_numpy()
+        w = pdf["weight"].to_numpy().astype("float64")
+        pts = np.array(pdf["coords"].tolist(), dtype="float64").reshape(len(ids), dim)
+        diff = pts[:, None, 0] - pts[None, :, 0]
+        sq = diff * diff
+        for j in range(1, dim):
+            diff = pts[:, None, j] - pts[None, :, j]
+            sq = sq + diff * diff
+        dist = np.sqrt(sq)
+        m = k + int(math.floor(z)) + 1
+        taken: list[int] = []
+        seen: set[tuple] = set()
+        for i in range(len(ids)):
+            key = _key(pts[i])
+            if key in seen:
+                continue
+            seen.add(key)
+            taken.append(i)
+            if len(taken) == m:
+                break
+        out = {"ords": [], "ids": [], "initial_radius": 0.0, "final_radius": 0.0, "guesses": 0}
+        if len(taken) == 1:
+            out.update(ords=[int(ords[0])], ids=[int(ids[0])], guesses=1)
+        elif len(taken) >= 2:
+            r0 = half_min_distance([tuple(pts[i]) for i in taken])
+            r, guesses = r0, 0
+            while True:
+                guesses += 1
+                if r == 0.0 or math.isinf(r):
+                    raise ArithmeticError("radius search reached 0 or infinity before covering the points")
+                ball, cover = (1 + 2 * alpha) * r, (3 + 4 * alpha) * r
+                uncovered = np.ones(len(ids), dtype=bool)
+                centers: list[int] = []
+                while len(centers) < k and w[uncovered].sum() > 0:
+                    inside = (dist <= ball) & uncovered[None, :]
+                    weights = np.where(uncovered, inside @ w, -1.0)
+                    c = int(np.argmax(weights))
+                    centers.append(c)
+                    uncovered &= ~(dist[c] < cover)
+                    uncovered[c] = False
+                if w[uncovered].sum() <= z:
+                    out.update(ords=[int(ords[c]) for c in centers], ids=[int(ids[c]) for c in centers],
+                               initial_radius=r0, final_radius=r, guesses=guesses)
+                    break
+                r *= 2.0
+        return pd.DataFrame([out])
+
+    return run
+
+
+def local_search(points: DataFrame, dim: int, k: int, z: float, alpha: float, coords_of: dict) -> SearchResult:
+    """Run the greedy search in one task on a small point set (``ord, id, coords, weight``)."""
+    found = points.groupBy(F.lit(0).alias("_all")).applyInPandas(
+        _local_search(dim, k, z, alpha),
+        "ords ARRAY<BIGINT>, ids ARRAY<BIGINT>, initial_radius DOUBLE, final_radius DOUBLE, guesses INT",
+    ).collect()
+    if not found:
+        return SearchResult()
+    row = found[0]
+    centers = [(int(o), int(i), coords_of[int(o)]) for o, i in zip(row["ords"], row["ids"], strict=True)]
+    return SearchResult(centers, float(row["initial_radius"]), float(row["final_radius"]), int(row["guesses"]))
+
+
 def search_frame(spark: SparkSession, result: SearchResult) -> DataFrame:
     """``center_rank, id, initial_radius, final_radius, guesses`` for a search result."""
     rows = [
@@ -388,9 +523,21 @@ def coreset_points(coreset: DataFrame, k: int, z: int) -> DataFrame:
 
 
 def kcenter_outliers(points: DataFrame, dim: int, k: int, z: int, buckets: int, alpha: float = 2.0) -> SearchResult:
-    """Two rounds: per-bucket weighted coresets, then greedy covering on their union."""
-    coreset = weighted_coreset(points, dim, k, z, buckets)
-    return greedy_cover(coreset_points(coreset, k, z), dim, k, z, alpha)
+    """Two rounds: per-bucket weighted coresets, then greedy covering on their union.
+
+    The union holds at most L*(k+z+1) points; when that is small it is searched inside one
+    task, otherwise with the distributed search.
+    """
+    return solve_coreset(weighted_coreset(points, dim, k, z, buckets), dim, k, z, buckets, alpha)
+
+
+def solve_coreset(coreset: DataFrame, dim: int, k: int, z: int, buckets: int, alpha: float) -> SearchResult:
+    """Round two: greedy covering on the weighted coreset in (bucket, center_rank) order."""
+    weighted = coreset_points(coreset, k, z)
+    if buckets * (k + z + 1) <= MAX_LOCAL_POINTS:
+        coords_of = {int(r["ord"]): _key(r["coords"]) for r in weighted.select("ord", "coords").collect()}
+        return local_search(weighted, dim, k, z, alpha, coords_of)
+    return greedy_cover(weighted, dim, k, z, alpha)
 
 
 def center_list(result: SearchResult) -> list[tuple[int, tuple[float, ...]]]:

@@ -21,9 +21,9 @@ from tessera.sources.feed import FEED_SCHEMA
 REPLAY_HORIZON = "1 day"
 
 
-def feed_stream(spark: SparkSession, path: str) -> DataFrame:
-    """The feed as a stream of Parquet files at ``path`` (a file or a folder)."""
-    return spark.readStream.schema(FEED_SCHEMA).parquet(path)
+def feed_stream(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The feed as a stream of the Parquet files in ``folder`` whose names match ``pattern``."""
+    return spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", pattern).parquet(folder)
 
 
 def _run(query) -> None:
