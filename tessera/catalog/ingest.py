@@ -142,14 +142,14 @@ checked AS (
   FROM split_
 ),
 first_dim AS (SELECT n_fields AS d FROM checked WHERE passes ORDER BY file_name, line_no LIMIT 1),
-judged AS (
+classified AS (
   SELECT c.*, CASE WHEN line = '' THEN 'empty' WHEN NOT passes THEN 'not_numeric'
                    WHEN n_fields <> coalesce((SELECT d FROM first_dim), -1) THEN 'wrong_dimension' END AS reason
   FROM checked c
 ),
 accepted AS (
   SELECT (row_number() OVER (ORDER BY file_name, line_no) - 1)::BIGINT AS id, vals AS coords, file_name, line_no
-  FROM judged WHERE reason IS NULL
+  FROM classified WHERE reason IS NULL
 )"""
 
 
@@ -162,7 +162,7 @@ def _quoted_lines_sql(dataset: str) -> str:
 
     x, y = unquote(f1), unquote(f2)
     return f"""
-judged AS (
+classified AS (
   SELECT file_name, line_no, line,
          CASE WHEN line = '' THEN 'empty'
               WHEN NOT contains(regexp_replace(line, '"[^"]*"', '', 'g'), ',') THEN 'wrong_dimension'
@@ -172,7 +172,7 @@ judged AS (
 ),
 accepted AS (
   SELECT (row_number() OVER (ORDER BY file_name, line_no) - 1)::BIGINT AS id, vals AS coords, file_name, line_no
-  FROM judged WHERE reason IS NULL
+  FROM classified WHERE reason IS NULL
 )"""
 
 
@@ -189,15 +189,15 @@ SELECT id, coords, 1::BIGINT AS weight FROM accepted
 POINT_QUARANTINE_SUMMARY_SQL = f"""
 WITH plane AS (
   WITH {_quoted_lines_sql('plane')}
-  SELECT 'plane' AS dataset, file_name, reason FROM judged WHERE reason IS NOT NULL
+  SELECT 'plane' AS dataset, file_name, reason FROM classified WHERE reason IS NOT NULL
 ),
 cloud3 AS (
   WITH {_coordinate_lines_sql('cloud3')}
-  SELECT 'cloud3' AS dataset, file_name, reason FROM judged WHERE reason IS NOT NULL
+  SELECT 'cloud3' AS dataset, file_name, reason FROM classified WHERE reason IS NOT NULL
 ),
 cloud7 AS (
   WITH {_coordinate_lines_sql('cloud7')}
-  SELECT 'cloud7' AS dataset, file_name, reason FROM judged WHERE reason IS NOT NULL
+  SELECT 'cloud7' AS dataset, file_name, reason FROM classified WHERE reason IS NOT NULL
 )
 SELECT dataset, file_name, reason, count(*)::BIGINT AS lines
 FROM (SELECT * FROM plane UNION ALL SELECT * FROM cloud3 UNION ALL SELECT * FROM cloud7)
