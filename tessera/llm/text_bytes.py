@@ -25,10 +25,10 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a string column and the n+1 offsets of its rows."""
+    """All bytes of a string or binary column and the n+1 offsets of its rows."""
+    column = column.cast(pa.large_binary())
     if column.null_count:
-        column = column.fill_null("")
-    column = column.cast(pa.large_string())
+        column = column.fill_null(b"")
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
