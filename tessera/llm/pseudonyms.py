@@ -183,7 +183,8 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
     new = F.concat(F.transform(found, lambda value: pseudonym(value, key)), F.array(F.lit("")))
     rewritten = F.array_join(F.zip_with(F.split(text, ANY, -1), new, lambda gap, value: F.concat(gap, value)), "")
-    return docs.withColumn("text", F.when(text.rlike(ANY), rewritten).otherwise(text))
+    # every format has a digit or an @, which is found much faster than the formats themselves
+    return docs.withColumn("text", F.when(text.rlike("[0-9@]") & text.rlike(ANY), rewritten).otherwise(text))
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
