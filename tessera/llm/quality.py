@@ -169,14 +169,11 @@ def judged_documents(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -
     """``doc_id, COUNTS, base_failed, anomaly, kept`` for every row of ``docs (doc_id, text, ...)``.
 
     ``labels (doc_id, quality)`` has 1 for good and 0 for bad documents; null or repeated labels do no harm. The
-    forest sees at most about ``sample`` documents that pass the base rules and are not labelled bad, spread by a hash
-    of doc_id. All labelled documents set the threshold. Documents that fail the base rules are not kept.
+    forest sees at most about ``sample`` documents that pass the base rules, spread by a hash of doc_id. All labelled documents set the threshold. Documents that fail the base rules are not kept.
     """
     counts = settled(document_counts(docs).withColumn("base_failed", base_failed()))
     labels = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    known = counts.where("not base_failed").join(labels, "doc_id", "left")
-    usual = known.where("coalesce(quality, 1) = 1" if labels.take(1) else "true")
-    fitted = usual.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select(*COUNTS).toPandas().to_numpy()
+    fitted = counts.where("not base_failed").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select(*COUNTS).toPandas().to_numpy()
     forest = docs.sparkSession.sparkContext.broadcast(IsolationForest(rule_statistics(fitted)) if len(fitted) else None)
 
     def judged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
