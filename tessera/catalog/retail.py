@@ -55,6 +55,13 @@ def product_popularity(spark: SparkSession, folder: str, country: str = ALL_COUN
     return pop.product_popularity(buyer_product_pairs(spark, folder, country))
 
 
+def popularity_by_partition(
+    spark: SparkSession, folder: str, partitions: int = 4, country: str = ALL_COUNTRIES
+) -> DataFrame:
+    """Distinct buyers per product, added up from the counts of ``partitions`` parts of the purchase pairs."""
+    return pop.popularity_by_partition(buyer_product_pairs(spark, folder, country), partitions)
+
+
 def top_products(
     spark: SparkSession, folder: str, h: int = DEFAULT_TOP, country: str = ALL_COUNTRIES
 ) -> DataFrame:

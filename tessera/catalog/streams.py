@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import scratch_path, table_path
+from tessera.sources.feed import FEED_COLUMNS
 from tessera.streaming import feed_jobs
 
 RESERVOIR_SIZE = 1000
@@ -26,7 +27,7 @@ def feed_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The feed landed once per seq in a typed table."""
     out, ckpt = feed_jobs.job_folders(scratch_path(spark, "feed-ingest"))
     feed_jobs.ingest_feed(_stream(spark, folder), out, ckpt)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).select(FEED_COLUMNS)
 
 
 def streaming_product_popularity(spark: SparkSession, folder: str) -> DataFrame:

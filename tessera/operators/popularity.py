@@ -24,15 +24,16 @@ def product_popularity(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("popularity"))
 
 
-def popularity_by_partition(pairs: DataFrame) -> DataFrame:
-    """The same counts by the partition-wise route: count per (task, product), then add up.
+def popularity_by_partition(pairs: DataFrame, partitions: int = 4) -> DataFrame:
+    """The same counts added up from ``partitions`` parts of the distinct pairs, with the count of each part.
 
-    Equal to :func:`product_popularity`; kept as a cross-check of the keyed route.
+    Equal to :func:`product_popularity`; a cross-check of the keyed route.
     """
-    partial = pairs.groupBy(F.spark_partition_id().alias("_part"), "product_id").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    return partial.groupBy("product_id").agg(F.sum("_n").cast("long").alias("popularity"))
+    part = F.pmod(F.xxhash64("product_id", "customer_id"), F.lit(partitions)).cast("int")
+    partial = pairs.groupBy("product_id", part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    found = partial.groupBy("product_id").agg(F.sum("n").alias("popularity"), F.map_from_entries(F.collect_list(F.struct("part", "n"))).alias("by_part"))
+    counts = F.transform(F.sequence(F.lit(0), F.lit(partitions - 1)), lambda k: F.coalesce(F.try_element_at("by_part", k), F.lit(0).cast("long")))
+    return found.select("product_id", "popularity", counts.alias("partial_counts"))
 
 
 def popularity_by_group(purchases: DataFrame, group: list[str]) -> DataFrame:

@@ -60,6 +60,23 @@ def kmeans(points: DataFrame, dim: int, start: Sequence[tuple[int, Sequence[floa
     return current
 
 
+def spread_starts(points: DataFrame, dim: int, k: int, seed: int = 1) -> Centers:
+    """``k`` starting centers, each drawn with chance proportional to weight times distance to the nearest one so far.
+
+    A point's hash gives it a waiting time that is shorter the larger that product is; the first point is taken.
+    """
+    centers: Centers = []
+    for rank in range(k):
+        far = _assign(dim, centers)["distance"] if centers else F.lit(1.0)
+        chance = (F.pmod(F.xxhash64("id", F.lit(seed * k + rank)), F.lit(1 << 40)) + 1) / float((1 << 40) + 1)
+        share = F.col("weight") * far
+        drawn = points.where(share > 0).agg(F.min_by("coords", F.struct(-F.log(chance) / share, "id"))).first()[0]
+        if drawn is None:
+            break
+        centers.append((rank, tuple(drawn)))
+    return centers
+
+
 def kmedian(points: DataFrame, dim: int, start: Sequence[tuple[int, Sequence[float]]], iterations: int) -> Centers:
     """Alternate assignment with one Weiszfeld step per cluster toward its weighted geometric
     median (points sitting on the center are left out of the step)."""

@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 
 from tessera.sources.feed import FEED_SCHEMA
 
-# Replays of a record arrive with its original append time; copies older than this are gone.
-REPLAY_HORIZON = "1 day"
-
-
 def feed_stream(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The feed as a stream of the Parquet files in ``folder`` whose names match ``pattern``."""
     return spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", pattern).parquet(folder)
@@ -33,15 +29,23 @@ def _run(query) -> None:
 
 
 def ingest_feed(stream: DataFrame, target: str, checkpoint: str) -> None:
-    """Append each distinct ``seq`` once to a Parquet table at ``target``.
+    """Append each distinct ``seq`` once to a Parquet table at ``target``, in whatever order records arrive.
 
-    Copies are dropped with bounded state: a seq is remembered until the watermark on
-    ``append_ts`` passes it, and replays carry the original ``append_ts``.
+    A micro-batch adds the records that no earlier one wrote, as a partition of its own, ``batch_id``. It looks
+    them up among the written ones in its range of ``seq``. A retried batch replaces its partition.
     """
-    unique = stream.withWatermark("append_ts", REPLAY_HORIZON).dropDuplicatesWithinWatermark(["seq"])
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(["seq"])
+        low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+        written = _versions(batch.sparkSession, target)
+        if written is not None and low is not None:
+            earlier = written.where((F.col("batch_id") < batch_id) & F.col("seq").between(low, high))
+            fresh = fresh.join(earlier.select("seq"), "seq", "left_anti").select(batch.columns)
+        _write_version(fresh, target, batch_id)
+
     query = (
-        unique.writeStream.format("parquet")
-        .option("path", target)
+        stream.writeStream.foreachBatch(land)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -49,11 +53,17 @@ def ingest_feed(stream: DataFrame, target: str, checkpoint: str) -> None:
     _run(query)
 
 
-def _latest_version(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+def _versions(spark: SparkSession, table: str) -> DataFrame | None:
     try:
-        versions = spark.read.parquet(table)
+        return spark.read.parquet(table)
     except AnalysisException:
         return None
+
+
+def _latest_version(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    versions = _versions(spark, table)
+    if versions is None:
+        return None
     if before is not None:
         versions = versions.where(F.col("batch_id") < before)
     latest = versions.agg(F.max("batch_id")).collect()[0][0]

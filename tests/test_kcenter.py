@@ -11,6 +11,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.catalog import clustering, points
 from tessera.operators import geometry as geo
 from tessera.plans import kcenter as kc
 
@@ -92,3 +93,9 @@ def test_farthest_first_gaps_do_not_grow(spark, sf001):
     assert gaps == sorted(gaps, reverse=True)
     first = spark.read.parquet(f"{sf001}/point_vectors.parquet").where(F.col("dataset") == "geo2")
     assert rows[0]["id"] <= first.agg(F.max("point_id")).collect()[0][0]
+
+
+def test_kmedian_is_near_the_planted_centers(spark, sf001):
+    given = points.kmedian_cost_of(spark, sf001, "feat8", "feat8_near").first()["cost"]
+    found = sum(r.cost for r in clustering.kmedian_clustering(spark, sf001).collect())
+    assert found <= 1.1 * given

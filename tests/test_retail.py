@@ -25,3 +25,11 @@ CASES = [
 def test_matches_sql(spark, sf001, odd, query, sql):
     for folder in (sf001, odd):
         assert_same(query(spark, folder), folder, sql)
+
+
+def test_partition_counts_add_up(spark, odd):
+    direct = {r.product_id: r.popularity for r in retail.product_popularity(spark, odd).collect()}
+    for partitions in (1, 5):
+        rows = retail.popularity_by_partition(spark, odd, partitions).collect()
+        assert {r.product_id: r.popularity for r in rows} == direct
+        assert all(len(r.partial_counts) == partitions and sum(r.partial_counts) == r.popularity for r in rows)

@@ -1,4 +1,4 @@
-"""Streaming jobs stopped and restarted between two feed files give the same final tables."""
+"""Streaming jobs restarted between feed files, the newer half first and one replayed, give the same final tables."""
 
 from __future__ import annotations
 
@@ -21,9 +21,9 @@ def _split_feed(spark, folder):
 
 
 def _publish(spark, staged, name, source):
-    spark.read.parquet(os.path.join(staged, name)).coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(source, name)
-    )
+    """The files again under a new name, as a late or repeated delivery."""
+    folder = tempfile.mkdtemp(prefix=f"{name}-", dir=source)
+    spark.read.parquet(os.path.join(staged, name)).coalesce(1).write.mode("overwrite").parquet(folder)
 
 
 def test_restart_between_files(spark, odd):
@@ -35,7 +35,7 @@ def test_restart_between_files(spark, odd):
     def stream():
         return spark.readStream.schema(feed.schema).option("recursiveFileLookup", "true").parquet(source)
 
-    for part in ("first", "second"):
+    for part in ("second", "first", "first"):
         _publish(spark, staged, part, source)
         feed_jobs.ingest_feed(stream(), ingest_out, ingest_ckpt)
         feed_jobs.running_popularity(stream(), pop_out, pop_ckpt)
