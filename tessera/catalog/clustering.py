@@ -155,7 +155,6 @@ def coreset_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 KMEANS_DATASET, KMEANS_SET, KMEANS_ITERATIONS = "geo2", "geo2_random", 20
 KMEDIAN_DATASET, KMEDIAN_K, KMEDIAN_ITERATIONS = "feat8", 7, 10
-KMEDIAN_STARTS = 4
 
 
 def kmeans_clustering_of(spark, folder, dataset: str, center_set: str, iterations: int) -> DataFrame:
@@ -171,13 +170,12 @@ def kmeans_clustering_of(spark, folder, dataset: str, center_set: str, iteration
 
 
 def kmedian_clustering_of(spark, folder, dataset: str, k: int, iterations: int) -> DataFrame:
-    """k-median: the best of ``KMEDIAN_STARTS`` runs from spread starting centers, by assignment and Weiszfeld steps."""
+    """k-median: spread starting centers, then assignment and Weiszfeld steps."""
     dim = dimension_of(dataset)
     pts = _points(spark, folder, dataset).persist()
     try:
-        starts = [lloyd.spread_starts(pts, dim, k, seed) for seed in range(KMEDIAN_STARTS)]
-        runs = [_materialized(lloyd.assignment_summary(pts, dim, lloyd.kmedian(pts, dim, s, iterations), squared=False)) for s in starts]
-        return min(runs, key=lambda run: run.agg(F.sum("cost")).first()[0] or 0.0)
+        final = lloyd.kmedian(pts, dim, lloyd.spread_starts(pts, dim, k), iterations)
+        return _materialized(lloyd.assignment_summary(pts, dim, final, squared=False))
     finally:
         pts.unpersist()
 

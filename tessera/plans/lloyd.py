@@ -60,20 +60,25 @@ def kmeans(points: DataFrame, dim: int, start: Sequence[tuple[int, Sequence[floa
     return current
 
 
-def spread_starts(points: DataFrame, dim: int, k: int, seed: int = 1) -> Centers:
-    """``k`` starting centers, each drawn with chance proportional to weight times distance to the nearest one so far.
+def spread_starts(points: DataFrame, dim: int, k: int, seed: int = 1, candidates: int = 6) -> Centers:
+    """``k`` starting centers for k-median, each the best of some candidates.
 
-    A point's hash gives it a waiting time that is shorter the larger that product is; the first point is taken.
+    Candidates are drawn with chance proportional to weight times distance to the nearest center so far: a point's
+    hash gives it a waiting time that is shorter the larger that product is. The one that lowers the cost most stays.
     """
     centers: Centers = []
     for rank in range(k):
         far = _assign(dim, centers)["distance"] if centers else F.lit(1.0)
-        chance = (F.pmod(F.xxhash64("id", F.lit(seed * k + rank)), F.lit(1 << 40)) + 1) / float((1 << 40) + 1)
         share = F.col("weight") * far
-        drawn = points.where(share > 0).agg(F.min_by("coords", F.struct(-F.log(chance) / share, "id"))).first()[0]
-        if drawn is None:
+        drawn = []
+        for draw in range(candidates):
+            chance = (F.pmod(F.xxhash64("id", F.lit((seed * k + rank) * candidates + draw)), F.lit(1 << 40)) + 1) / float((1 << 40) + 1)
+            drawn.append(F.min_by("coords", F.struct(-F.log(chance) / share, "id")))
+        found = [tuple(c) for c in points.where(share > 0).agg(*drawn).first() if c is not None]
+        if not found:
             break
-        centers.append((rank, tuple(drawn)))
+        costs = points.agg(*(F.sum(F.col("weight") * _assign(dim, [*centers, (rank, c)])["distance"]) for c in found)).first()
+        centers.append((rank, found[min(range(len(found)), key=costs.__getitem__)]))
     return centers
 
 
