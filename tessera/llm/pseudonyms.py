@@ -7,6 +7,7 @@ different values different ones, and nobody without the key can tell which value
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,13 +24,21 @@ CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
 DATE = r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?![\w/-])"
 NUMBER = r"(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-])"
-ANY = "|".join((EMAIL, DATE, NUMBER, PHONE, CARD, ADDRESS))
+#: All formats but e-mail addresses begin with a digit, a plus or a bracket.
+ANY = rf"{EMAIL}|(?=[\d(+])(?:{'|'.join((DATE, NUMBER, PHONE, CARD, ADDRESS))})"
+#: What every text with such a value holds: an @ before a host, digits around a separator, or 13 digits.
+SIGN = r"@[A-Za-z0-9-]|\d(?:[-/. ]\d|\d{12})"
 
 #: The Gregorian calendar repeats after 146,097 = 189 * 773 days; these are the ones from this day on.
 FIRST_DAY, DAYS = "1800-01-01", (189, 773)
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed a single time however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _hashed(key: str, *parts: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), *(p.cast("string") for p in parts)), 256)
 
@@ -67,6 +76,10 @@ def _relaid(text: Column, digits: Column) -> Column:
     return F.aggregate(F.split(text, ""), F.struct(F.lit("").alias("said"), F.lit(1).alias("next")), put)["said"]
 
 
+def _relaid_once(text: Column, digits: Column) -> Column:
+    return _once(digits, lambda known: _relaid(text, known))
+
+
 def _check_sum(digits: Column) -> Column:
     """Luhn's sum of a number whose last digit is the check digit."""
 
@@ -79,13 +92,17 @@ def _check_sum(digits: Column) -> Column:
 
 def card_pseudonym(text: Column, key: str) -> Column:
     """Another number with the same first digit and length, if the check digit is right."""
-    digits = _digits(text)
-    inner = F.length(digits) - 2
-    half = F.floor(inner / 2).cast("int")
     size = lambda n: F.rpad(F.lit("1"), n + 1, "0").cast("long")
-    moved = permuted(f"{key}|card", F.substr(digits, F.lit(2), half), F.substr(digits, half + 2, inner - half), size(half), size(inner - half))
-    body = F.concat(F.substring(digits, 1, 1), _padded(moved["left"], half), _padded(moved["right"], inner - half))
-    return F.when(_check_sum(digits) % 10 == 0, _relaid(text, F.concat(body, ((10 - _check_sum(F.concat(body, F.lit("0"))) % 10) % 10).cast("string"))))
+
+    def other(digits: Column) -> Column:
+        inner = F.length(digits) - 2
+        half = F.floor(inner / 2).cast("int")
+        moved = permuted(f"{key}|card", F.substr(digits, F.lit(2), half), F.substr(digits, half + 2, inner - half), size(half), size(inner - half))
+        body = _once(moved, lambda m: F.concat(F.substring(digits, 1, 1), _padded(m["left"], half), _padded(m["right"], inner - half), F.lit("0")))
+        checked = _once(body, lambda b: F.concat(F.substr(b, F.lit(1), F.length(b) - 1), ((10 - _check_sum(b) % 10) % 10).cast("string")))
+        return F.when(_check_sum(digits) % 10 == 0, _relaid_once(text, checked))
+
+    return _once(_digits(text), other)
 
 
 def phone_pseudonym(text: Column, key: str) -> Column:
@@ -94,16 +111,17 @@ def phone_pseudonym(text: Column, key: str) -> Column:
     own = F.right(digits, F.lit(10))
     part = lambda first, size: F.substring(own, first, size).cast("long")
     moved = permuted(f"{key}|phone", part(1, 3) * 800 + part(4, 3) - 200, part(7, 4), 800_000, 10_000)
-    area, office = _padded(F.floor(moved["left"] / 800), 3), moved["left"] % 800 + 200
-    return _relaid(text, F.concat(F.substr(digits, F.lit(1), F.length(digits) - 10), area, office.cast("string"), _padded(moved["right"], 4)))
+    country = F.substr(digits, F.lit(1), F.length(digits) - 10)
+    split = lambda m: F.concat(country, _padded(F.floor(m["left"] / 800), 3), (m["left"] % 800 + 200).cast("string"), _padded(m["right"], 4))
+    return _relaid_once(text, _once(moved, split))
 
 
 def address_pseudonym(text: Column, key: str) -> Column:
     """Another IPv4 address, if no part is above 255."""
     parts = F.transform(F.split(text, r"\."), lambda p: p.cast("int"))
     moved = permuted(f"{key}|address", parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], 65_536, 65_536)
-    split = [f(moved[side]) for side in ("left", "right") for f in (lambda x: F.floor(x / 256), lambda x: x % 256)]
-    return F.when(F.forall(parts, lambda p: p < 256), F.concat_ws(".", *(p.cast("string") for p in split)))
+    split = lambda m: [f(m[side]).cast("string") for side in ("left", "right") for f in (lambda x: F.floor(x / 256), lambda x: x % 256)]
+    return F.when(F.forall(parts, lambda p: p < 256), _once(moved, lambda m: F.concat_ws(".", *split(m))))
 
 
 def number_pseudonym(text: Column, key: str) -> Column:
@@ -112,9 +130,12 @@ def number_pseudonym(text: Column, key: str) -> Column:
     area, group, serial = (F.substring(digits, a, n).cast("long") for a, n in ((1, 3), (4, 2), (6, 4)))
     valid = (area > 0) & (area < 900) & (area != 666) & (group > 0) & (serial > 0)
     moved = permuted(f"{key}|number", (area - 1 - (area > 666).cast("int")) * 99 + group - 1, serial - 1, 898 * 99, 9_999)
-    place = F.floor(moved["left"] / 99)
-    area = place + 1 + (place >= 665).cast("int")
-    return F.when(valid, F.concat_ws("-", _padded(area, 3), _padded(moved["left"] % 99 + 1, 2), _padded(moved["right"] + 1, 4)))
+
+    def written(m: Column) -> Column:
+        place = F.floor(m["left"] / 99)
+        return F.concat_ws("-", _padded(place + 1 + (place >= 665).cast("int"), 3), _padded(m["left"] % 99 + 1, 2), _padded(m["right"] + 1, 4))
+
+    return F.when(valid, _once(moved, written))
 
 
 def date_pseudonym(text: Column, key: str) -> Column:
@@ -129,7 +150,7 @@ def date_pseudonym(text: Column, key: str) -> Column:
         date = F.try_to_date(F.concat_ws("-", F.lpad(parts[year], 4, "0"), F.lpad(parts[month], 2, "0"), F.lpad(parts[day], 2, "0")), "yyyy-MM-dd")
         place = F.datediff(date, F.to_date(F.lit(FIRST_DAY)))
         moved = permuted(f"{key}|date", F.floor(place / DAYS[1]), place % DAYS[1], *DAYS)
-        new = F.date_add(F.to_date(F.lit(FIRST_DAY)), (moved["left"] * DAYS[1] + moved["right"]).cast("int"))
+        new = F.date_add(F.to_date(F.lit(FIRST_DAY)), _once(moved, lambda m: m["left"] * DAYS[1] + m["right"]).cast("int"))
         known = (place >= 0) & (place < DAYS[0] * DAYS[1])
         out = F.when(fits, F.when(known, F.date_format(new, form))).otherwise(out)
     return out
@@ -137,9 +158,8 @@ def date_pseudonym(text: Column, key: str) -> Column:
 
 def _shifted(key: str, text: Column, other: Column, turn: Column) -> Column:
     """Each letter and digit moved within its kind by a hash of the other half; other signs stay."""
-    by = _hashed(key, turn, F.length(text), other)
 
-    def move(sign: Column, at: Column) -> Column:
+    def move(by: Column, sign: Column, at: Column) -> Column:
         step = F.conv(F.substr(by, at % 60 + 1, F.lit(4)), 16, 10).cast("int")
         out = sign
         for kind in (LOWER, UPPER, DIGITS):
@@ -147,7 +167,8 @@ def _shifted(key: str, text: Column, other: Column, turn: Column) -> Column:
             out = F.when(place > 0, F.substr(F.lit(kind), (place - 1 + step) % len(kind) + 1, F.lit(1))).otherwise(out)
         return out
 
-    return F.when(F.length(text) > 0, F.array_join(F.transform(F.split(text, ""), move), "")).otherwise(text)
+    moved = lambda by: F.array_join(F.transform(F.split(text, ""), lambda sign, at: move(by, sign, at)), "")
+    return F.when(F.length(text) > 0, _once(_hashed(key, turn, F.length(text), other), moved)).otherwise(text)
 
 
 def email_pseudonym(text: Column, key: str) -> Column:
@@ -161,8 +182,8 @@ def email_pseudonym(text: Column, key: str) -> Column:
         moved = _shifted(f"{key}|email", F.when(odd, pair["left"]).otherwise(pair["right"]), F.when(odd, pair["right"]).otherwise(pair["left"]), turn)
         return F.struct(F.when(odd, moved).otherwise(pair["left"]).alias("left"), F.when(odd, pair["right"]).otherwise(moved).alias("right"))
 
-    moved = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), begin, turned)
-    return F.concat(moved["left"], moved["right"], F.lit("@"), F.substring_index(text, "@", -1))
+    moved = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), begin, turned, lambda pair: F.concat(pair["left"], pair["right"]))
+    return F.concat(moved, F.lit("@"), F.substring_index(text, "@", -1))
 
 
 KINDS = ((EMAIL, email_pseudonym), (DATE, date_pseudonym), (NUMBER, number_pseudonym), (PHONE, phone_pseudonym), (CARD, card_pseudonym), (ADDRESS, address_pseudonym))
@@ -183,8 +204,8 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
     new = F.concat(F.transform(found, lambda value: pseudonym(value, key)), F.array(F.lit("")))
     rewritten = F.array_join(F.zip_with(F.split(text, ANY, -1), new, lambda gap, value: F.concat(gap, value)), "")
-    # every format has a digit or an @, which is found much faster than the formats themselves
-    return docs.withColumn("text", F.when(text.rlike("[0-9@]") & text.rlike(ANY), rewritten).otherwise(text))
+    # the sign is found much faster than the formats themselves
+    return docs.withColumn("text", F.when(text.rlike(SIGN) & text.rlike(ANY), rewritten).otherwise(text))
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
