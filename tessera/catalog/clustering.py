@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,26 @@ def kcenter_outliers_of(spark, folder, dataset: str, k: int, z: int, buckets: in
     return kc.search_frame(spark, result)
 
 
+def kcenter_outliers_scaled_of(spark, folder, dataset: str, k: int, z: int, alpha: float = 2.0) -> DataFrame:
+    """As :func:`kcenter_outliers_of`, with about as many buckets as a bucket has points for each coreset center.
+
+    Buckets and coreset then both grow with the square root of the data. No points: no rows.
+    """
+    dim = dimension_of(dataset)
+    pts = _points(spark, folder, dataset).select("id", "coords").persist()
+    try:
+        n = pts.count()
+        buckets = max(1, math.isqrt(n // (k + z + 1)))
+        coreset = kc.weighted_coreset(pts, dim, k, z, buckets)
+        size = coreset.count()
+        found = kc.search_frame(spark, kc.solve_coreset(coreset, dim, k, z, buckets, alpha))
+    finally:
+        pts.unpersist()
+    return found.select(
+        "*", F.lit(n).cast("long").alias("n"), F.lit(buckets).alias("buckets"), F.lit(size).cast("long").alias("coreset_points")
+    )
+
+
 def kcenter_outlier_labels_of(
     spark, folder, dataset: str, k: int, z: int, buckets: int, alpha: float = 2.0
 ) -> DataFrame:
@@ -117,6 +139,7 @@ TRAVERSAL_DATASET, TRAVERSAL_K = "geo2", 6
 CORESET_DATASET, CORESET_K, CORESET_Z, CORESET_L = "geo2", 6, 5, 4
 GREEDY_DATASET, GREEDY_K, GREEDY_Z, GREEDY_ALPHA = "geo2", 6, 300, 0.0
 OUTLIERS_DATASET, OUTLIERS_K, OUTLIERS_Z, OUTLIERS_L, OUTLIERS_ALPHA = "geo2", 6, 5, 4, 2.0
+SCALED_DATASET, SCALED_K, SCALED_Z = "feat8", 7, 20
 REPORT_DATASET, REPORT_K, REPORT_Z, REPORT_L = "feat8", 7, 5, 4
 QUALITY_DATASET, QUALITY_K, QUALITY_Z, QUALITY_L = "feat8", 7, 5, 4
 
@@ -139,6 +162,10 @@ def kcenter_outliers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def kcenter_outliers_scaled(spark: SparkSession, folder: str) -> DataFrame:
+    return kcenter_outliers_scaled_of(spark, folder, SCALED_DATASET, SCALED_K, SCALED_Z)
+
+
 def kcenter_outlier_labels(spark: SparkSession, folder: str) -> DataFrame:
     return kcenter_outlier_labels_of(
         spark, folder, OUTLIERS_DATASET, OUTLIERS_K, OUTLIERS_Z, OUTLIERS_L, OUTLIERS_ALPHA

@@ -16,6 +16,7 @@ from tessera.sources.transactions import purchases
 DEFAULT_TOP = 10
 DEFAULT_LATENESS_US = 3_600_000_000
 HEAVY_PHI, HEAVY_EPS = 0.01, 0.001
+STICKY_DELTA = 0.01
 CM_EPS, CM_DELTA = 0.001, 0.01
 CS_EPS, CS_DELTA = 0.01, 0.01
 SAMPLE_PER_COUNTRY = 100
@@ -105,6 +106,13 @@ def heavy_hitter_products(spark: SparkSession, folder: str, phi: float = HEAVY_P
     return summary.where(F.col("est_count") >= (F.lit(phi - eps) * n))
 
 
+def sticky_sampling_products(
+    spark: SparkSession, folder: str, phi: float = HEAVY_PHI, eps: float = HEAVY_EPS, delta: float = STICKY_DELTA, seed: int = 61
+) -> DataFrame:
+    """Products with at least a phi share of records, by sticky sampling in seq order."""
+    return sketches.sticky_counts(records(_feed(spark, folder), "product_id"), "product_id", "seq", phi, eps, delta, seed)
+
+
 def stratified_sample_feed(spark: SparkSession, folder: str, m: int = SAMPLE_PER_COUNTRY, seed: int = SAMPLE_SEED) -> DataFrame:
     """``m`` records per raw country value (null is its own stratum), uniform within each.
 

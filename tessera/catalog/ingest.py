@@ -49,10 +49,10 @@ def points_ingest(spark: SparkSession, folder: str, dataset: str = INGEST_DATASE
 def weighted_points_ingest(spark: SparkSession, folder: str, dataset: str = WEIGHTED_DATASET) -> DataFrame:
     """Typed 2-D points with unit weight from a raw quoted-CSV data set."""
     point_lines = read_table(spark, folder, "point_lines")
-    pts = point_sources.numbered_points(point_lines, dataset).select(
+    pts = point_sources.numbered_points(point_lines, dataset, quoted=True).select(
         "id", "coords", F.lit(1).cast("long").alias("weight")
     )
-    rejected = point_sources.rejected_point_lines(point_lines, dataset)
+    rejected = point_sources.rejected_point_lines(point_lines, dataset, quoted=True)
     return jobs.write_points(pts, rejected, scratch_path(spark, f"weighted-{dataset}"))
 
 
@@ -82,7 +82,8 @@ def raw_points_objective(spark: SparkSession, folder: str) -> DataFrame:
 def kcenter_sequential_report(spark: SparkSession, folder: str) -> DataFrame:
     """Read a raw 2-D point file, solve k-center with outliers on all of it, report and score."""
     run = jobs.sequential_clustering_job(
-        read_table(spark, folder, "point_lines"), SEQUENTIAL_DATASET, SEQUENTIAL_K, SEQUENTIAL_Z, SEQUENTIAL_ALPHA
+        read_table(spark, folder, "point_lines"), SEQUENTIAL_DATASET, SEQUENTIAL_K, SEQUENTIAL_Z, SEQUENTIAL_ALPHA,
+        scratch_path(spark, "rejected-points"),
     )
     return spark.createDataFrame(
         [run.row],
@@ -93,7 +94,9 @@ def kcenter_sequential_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def kcenter_mr_report(spark: SparkSession, folder: str) -> DataFrame:
     """Read a raw d-dimensional point file, run the two-round method over L buckets, report and score."""
-    run = jobs.two_round_clustering_job(read_table(spark, folder, "point_lines"), MR_DATASET, MR_K, MR_Z, MR_L)
+    run = jobs.two_round_clustering_job(
+        read_table(spark, folder, "point_lines"), MR_DATASET, MR_K, MR_Z, MR_L, scratch_path(spark, "rejected-points")
+    )
     return spark.createDataFrame(
         [run.row],
         "n BIGINT, k INT, z BIGINT, buckets INT, initial_radius DOUBLE, final_radius DOUBLE, guesses INT, "

@@ -151,6 +151,25 @@ def frequent_summaries(records: DataFrame, key: str, eps: float) -> DataFrame:
     return merged.select(key, (F.col("est_count") - cut).alias("est_count")).where(F.col("est_count") > 0)
 
 
+def sticky_counts(records: DataFrame, key: str, order: str, phi: float, eps: float, delta: float, seed: int = 61) -> DataFrame:
+    """Sticky sampling: a key is counted from its first sampled record on, in ``order``.
+
+    Records are sampled by a seeded hash of ``order``, about 2/eps * ln(1/(phi*delta)) of them however many there are,
+    so no more keys than that are counted. With probability at least 1 - delta every key with a phi share of the N
+    records has ``est_count`` within eps*N below its true count; no estimate is above it. Reported are the keys with
+    an estimate of (phi - eps) * N or more.
+    """
+    if not (0 < eps < phi and 0 < delta < 1):
+        raise ValueError("need 0 < eps < phi and 0 < delta < 1")
+    n = records.count()
+    rate = min(1.0, 2.0 / eps * math.log(1.0 / (phi * delta)) / max(n, 1))
+    draw = F.pmod(F.xxhash64(F.lit(int(seed)), F.col(order)), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    first = records.where(draw < rate).groupBy(key).agg(F.min(order).alias("_first"))
+    counted = records.select(key, order).join(first, key).where(F.col(order) >= F.col("_first"))
+    counts = counted.groupBy(key).agg(F.count(F.lit(1)).alias("est_count"))
+    return counts.where(F.col("est_count") >= (phi - eps) * n)
+
+
 def bloom_size(n: int, rate: float) -> tuple[int, int]:
     """(bits, hashes) of a Bloom filter for n keys at a target false-positive rate."""
     n = max(1, n)

@@ -133,12 +133,16 @@ def write_points(points: DataFrame, rejected: DataFrame, target: str) -> DataFra
     return written
 
 
-def sequential_clustering_job(point_lines: DataFrame, dataset: str, k: int, z: int, alpha: float) -> ClusteringRun:
+def sequential_clustering_job(
+    point_lines: DataFrame, dataset: str, k: int, z: int, alpha: float, rejected: str
+) -> ClusteringRun:
     """Read a raw 2-D point file, solve weighted k-center with outliers (unit weights, id order)
-    and score the centers on every point; search time is reported apart from reading and scoring."""
+    and score the centers on every point; search time is reported apart from reading and scoring.
+    Lines that are no points are written to ``rejected``, a new folder, with their reasons."""
     times: dict[str, float] = {}
     t = time.perf_counter()
-    pts = point_sources.numbered_points(point_lines, dataset).select("id", "coords").persist()
+    point_sources.rejected_point_lines(point_lines, dataset, quoted=True).write.parquet(rejected)
+    pts = point_sources.numbered_points(point_lines, dataset, quoted=True).select("id", "coords").persist()
     n = pts.count()
     times["read"] = time.perf_counter() - t
     dim = 2
@@ -156,12 +160,16 @@ def sequential_clustering_job(point_lines: DataFrame, dataset: str, k: int, z: i
     return ClusteringRun(row, times)
 
 
-def two_round_clustering_job(point_lines: DataFrame, dataset: str, k: int, z: int, buckets: int) -> ClusteringRun:
+def two_round_clustering_job(
+    point_lines: DataFrame, dataset: str, k: int, z: int, buckets: int, rejected: str
+) -> ClusteringRun:
     """Read a raw d-dimensional point file, build coresets over L buckets, solve on their union
-    (alpha 2) and score on all points; load, round one, round two and objective are timed apart."""
+    (alpha 2) and score on all points; load, round one, round two and objective are timed apart.
+    Lines that are no points are written to ``rejected``, a new folder, with their reasons."""
     times: dict[str, float] = {}
     t = time.perf_counter()
-    pts = point_sources.numbered_points(point_lines, dataset).select("id", "coords").persist()
+    point_sources.rejected_point_lines(point_lines, dataset, quoted=False).write.parquet(rejected)
+    pts = point_sources.numbered_points(point_lines, dataset, quoted=False).select("id", "coords").persist()
     n = pts.count()
     times["load"] = time.perf_counter() - t
     if n == 0:

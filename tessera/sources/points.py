@@ -133,9 +133,13 @@ def parse_quoted_lines(point_lines: DataFrame, dataset: str) -> DataFrame:
     return parsed.select("file_name", "line_no", "line", x.alias("x"), y.alias("y"), reason.alias("reason"))
 
 
-def raw_point_lines(point_lines: DataFrame, dataset: str) -> DataFrame:
-    """Every line of one raw data set with ``coords`` (null when rejected) and ``reason``."""
-    if dataset in QUOTED_DATASETS:
+def raw_point_lines(point_lines: DataFrame, dataset: str, quoted: bool | None = None) -> DataFrame:
+    """Every line of one raw data set with ``coords`` (null when rejected) and ``reason``.
+
+    ``quoted`` reads lines as quoted CSV whose first two fields are the coordinates; otherwise every field is one.
+    Unless given, it follows from the data set.
+    """
+    if dataset in QUOTED_DATASETS if quoted is None else quoted:
         parsed = parse_quoted_lines(point_lines, dataset)
         return parsed.select(
             "file_name", "line_no", "line",
@@ -152,20 +156,20 @@ def raw_point_lines(point_lines: DataFrame, dataset: str) -> DataFrame:
     )
 
 
-def numbered_points(point_lines: DataFrame, dataset: str) -> DataFrame:
+def numbered_points(point_lines: DataFrame, dataset: str, quoted: bool | None = None) -> DataFrame:
     """Accepted lines numbered 0, 1, ... in (file_name, line_no) order: ``id, coords, file_name, line_no``.
 
     Identical coordinates on different lines stay separate points.
     """
-    accepted = raw_point_lines(point_lines, dataset).where(F.col("reason").isNull())
+    accepted = raw_point_lines(point_lines, dataset, quoted).where(F.col("reason").isNull())
     numbered = with_position(
         accepted.select("file_name", "line_no", "coords"), ["file_name", "line_no"], name="id", start=0
     )
     return numbered.select("id", "coords", "file_name", "line_no")
 
 
-def rejected_point_lines(point_lines: DataFrame, dataset: str) -> DataFrame:
+def rejected_point_lines(point_lines: DataFrame, dataset: str, quoted: bool | None = None) -> DataFrame:
     """Rejected lines of one raw data set with file, line number and reason."""
-    return raw_point_lines(point_lines, dataset).where(F.col("reason").isNotNull()).select(
+    return raw_point_lines(point_lines, dataset, quoted).where(F.col("reason").isNotNull()).select(
         F.lit(dataset).alias("dataset"), "file_name", "line_no", "line", "reason"
     )
