@@ -7,7 +7,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.catalog.retail import customer_product_breadth
 from tessera.operators import geometry as geo
+from tessera.operators.ordering import with_position
 from tessera.plans import kcenter as kc
 from tessera.plans import lloyd
 from tessera.session import read_table
@@ -44,22 +46,60 @@ def kcenter_outliers_of(spark, folder, dataset: str, k: int, z: int, buckets: in
     return kc.search_frame(spark, result)
 
 
+def _scaled_search(pts: DataFrame, dim: int, k: int, z: int, alpha: float) -> tuple[kc.SearchResult, int, int, int]:
+    """The search's result, and the numbers of points, buckets and coreset points."""
+    n = pts.count()
+    buckets = max(1, math.isqrt(n // (k + z + 1)))
+    coreset = kc.weighted_coreset(pts, dim, k, z, buckets)
+    return kc.solve_coreset(coreset, dim, k, z, buckets, alpha), n, buckets, coreset.count()
+
+
+def customer_segments(spark: SparkSession, folder: str, k: int = 5, z: int = 10) -> DataFrame:
+    """Known customers grouped by how many products and transactions they bought, the ``z`` farthest ones flagged.
+
+    Each customer is a point (products, transactions), numbered by customer id. ``segment`` is the rank of the
+    nearest center and ``center_customer`` the customer it stands on. No known customers: no rows.
+    """
+    known = customer_product_breadth(spark, folder).where("customer_id != ''")
+    numbered = with_position(known, ["customer_id"], name="id", start=0)
+    pts = numbered.withColumn("coords", F.array(*[F.col(c).cast("double") for c in ("products", "transactions")])).persist()
+    try:
+        result = _scaled_search(pts.select("id", "coords"), 2, k, z, 2.0)[0]
+        chosen = [pid for _, pid, _ in result.centers]
+        names = {r["id"]: r["customer_id"] for r in pts.where(F.col("id").isin(chosen)).select("id", "customer_id").collect()}
+    finally:
+        pts.unpersist()
+    if not chosen:
+        return spark.createDataFrame(
+            [], "customer_id STRING, products BIGINT, transactions BIGINT, segment INT, center_customer STRING, "
+            "distance DOUBLE, is_outlier BOOLEAN"
+        )
+    near = geo.nearest_center(pts, 2, kc.center_list(result)).withColumnRenamed("center_rank", "segment")
+    far = near.orderBy(F.col("distance").desc(), F.col("customer_id").asc()).limit(z)
+    flagged = near.join(far.select("id", F.lit(True).alias("_far")), "id", "left")
+    center = F.element_at(F.array(*[F.lit(names[pid]) for pid in chosen]), F.col("segment") + 1)
+    return flagged.select(
+        "customer_id",
+        "products",
+        "transactions",
+        "segment",
+        center.alias("center_customer"),
+        "distance",
+        F.col("_far").isNotNull().alias("is_outlier"),
+    )
+
+
 def kcenter_outliers_scaled_of(spark, folder, dataset: str, k: int, z: int, alpha: float = 2.0) -> DataFrame:
     """As :func:`kcenter_outliers_of`, with about as many buckets as a bucket has points for each coreset center.
 
     Buckets and coreset then both grow with the square root of the data. No points: no rows.
     """
-    dim = dimension_of(dataset)
     pts = _points(spark, folder, dataset).select("id", "coords").persist()
     try:
-        n = pts.count()
-        buckets = max(1, math.isqrt(n // (k + z + 1)))
-        coreset = kc.weighted_coreset(pts, dim, k, z, buckets)
-        size = coreset.count()
-        found = kc.search_frame(spark, kc.solve_coreset(coreset, dim, k, z, buckets, alpha))
+        result, n, buckets, size = _scaled_search(pts, dimension_of(dataset), k, z, alpha)
     finally:
         pts.unpersist()
-    return found.select(
+    return kc.search_frame(spark, result).select(
         "*", F.lit(n).cast("long").alias("n"), F.lit(buckets).alias("buckets"), F.lit(size).cast("long").alias("coreset_points")
     )
 

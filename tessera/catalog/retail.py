@@ -237,6 +237,7 @@ FROM lines WHERE reason IS NOT NULL GROUP BY file_name, reason
 MIN_PAIR_COUNT = 20
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.5
+RECOMMENDED = 5
 
 
 def invoice_baskets(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,10 +259,19 @@ def association_rules(
     spark: SparkSession, folder: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """Rules with support, confidence and lift from the frequent itemsets."""
-    basket_items = invoice_baskets(spark, folder).persist()
-    n = basket_items.count()
-    found = itemsets.frequent_itemsets(basket_items, min_support)
-    return itemsets.association_rules(found, n, min_confidence)
+    return itemsets.mined_rules(invoice_baskets(spark, folder), min_support, min_confidence)
+
+
+def product_recommendations(
+    spark: SparkSession,
+    folder: str,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    n: int = RECOMMENDED,
+) -> DataFrame:
+    """For each known customer the ``n`` products not bought yet that association rules suggest most strongly."""
+    known = buyer_product_pairs(spark, folder).where("customer_id != ''")
+    return itemsets.recommendations(known, association_rules(spark, folder, min_support, min_confidence), n)
 
 
 def sampled_frequent_itemsets(spark: SparkSession, folder: str, min_support: float = MIN_SUPPORT) -> DataFrame:

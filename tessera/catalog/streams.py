@@ -59,6 +59,21 @@ def approx_distinct_customers_stream(spark: SparkSession, folder: str) -> DataFr
     return state.select(F.round(F.hll_sketch_estimate("sketch")).cast("long").alias("est_customers"))
 
 
+def stream_restart_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed record with its product's popularity, after both jobs stopped between the feed's two files.
+
+    The jobs read ``txn_feed`` and stop; restarted from their checkpoints they find ``txn_feed_backlog`` beside it.
+    A record in both files keeps the values of the first. ``popularity`` is null for products never bought.
+    """
+    landed, landed_progress = feed_jobs.job_folders(scratch_path(spark, "restart-ingest"))
+    counts, counts_progress = feed_jobs.job_folders(scratch_path(spark, "restart-popularity"))
+    for files in ("txn_feed.parquet", "txn_feed{,_backlog}.parquet"):
+        feed_jobs.ingest_feed(feed_jobs.feed_stream(spark, folder, files), landed, landed_progress)
+        feed_jobs.running_popularity(feed_jobs.feed_stream(spark, folder, files), counts, counts_progress)
+    records = spark.read.parquet(landed).select(FEED_COLUMNS)
+    return records.join(feed_jobs.latest(spark, counts), "product_id", "left").select(*FEED_COLUMNS, "popularity")
+
+
 FEED_INGEST_STREAM_SQL = """
 SELECT DISTINCT ON (seq) seq, append_ts, transaction_id, product_id, description, quantity, invoice_ts,
        unit_price, customer_id, country
@@ -69,3 +84,20 @@ STREAMING_PRODUCT_POPULARITY_SQL = """
 SELECT product_id, count(DISTINCT coalesce(customer_id, chr(0) || 'guest'))::BIGINT AS popularity
 FROM txn_feed WHERE quantity > 0 GROUP BY product_id
 """
+
+STREAM_RESTART_CHECK_SQL = """
+WITH records AS (
+  SELECT DISTINCT ON (seq) seq, append_ts, transaction_id, product_id, description, quantity, invoice_ts,
+         unit_price, customer_id, country
+  FROM txn_feed
+  UNION ALL
+  SELECT DISTINCT ON (seq) seq, append_ts, transaction_id, product_id, description, quantity, invoice_ts,
+         unit_price, customer_id, country
+  FROM txn_feed_backlog WHERE seq NOT IN (SELECT seq FROM txn_feed)
+),
+counts AS (
+  SELECT product_id, count(DISTINCT coalesce(customer_id, chr(0) || 'guest'))::BIGINT AS popularity
+  FROM records WHERE quantity > 0 GROUP BY product_id
+)
+SELECT records.*, popularity FROM records LEFT JOIN counts USING (product_id)
+"""

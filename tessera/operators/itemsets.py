@@ -14,6 +14,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.ordering import top_rows_per_group
+from tessera.session import shared_root
+
 
 def baskets(purchases: DataFrame) -> DataFrame:
     """``transaction_id, items, n_items``: distinct products of each transaction, sorted."""
@@ -55,6 +58,40 @@ def frequent_itemsets(basket_items: DataFrame, min_support: float) -> DataFrame:
     )
 
 
+def mined_rules(basket_items: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+    """The association rules of the baskets, whose itemsets are mined once and kept in the checkpoint folder."""
+    shared_root(basket_items.sparkSession)
+    basket_items = basket_items.persist()
+    try:
+        n_baskets = basket_items.count()
+        found = frequent_itemsets(basket_items, min_support).checkpoint()
+    finally:
+        basket_items.unpersist()
+    return association_rules(found, n_baskets, min_confidence)
+
+
+def recommendations(pairs: DataFrame, rules: DataFrame, n: int) -> DataFrame:
+    """``customer_id, position, product_id, confidence, rules``: the ``n`` products that rules suggest most strongly.
+
+    A rule applies to a customer of ``pairs (product_id, customer_id)`` who has every product of its antecedent and
+    not its consequent. A product is as strong as its best applying rule; ties go to the smaller product id, and
+    ``rules`` counts the applying ones. Purchases are counted per antecedent, so no customer's products are
+    collected into one row.
+    """
+    pairs = pairs.select("product_id", "customer_id").distinct()
+    by_antecedent = rules.groupBy("antecedent").agg(F.collect_list(F.struct("consequent", "confidence")).alias("_suggested"))
+    parts = by_antecedent.select("antecedent", F.explode("antecedent").alias("product_id"))
+    held = pairs.join(parts, "product_id").groupBy("customer_id", "antecedent").agg(F.count(F.lit(1)).alias("_held"))
+    complete = held.where(F.col("_held") == F.size("antecedent")).join(by_antecedent, "antecedent")
+    suggested = complete.select("customer_id", F.inline("_suggested")).withColumnRenamed("consequent", "product_id")
+    strongest = suggested.groupBy("customer_id", "product_id").agg(
+        F.max("confidence").alias("confidence"), F.count(F.lit(1)).alias("rules")
+    )
+    fresh = strongest.join(pairs, ["customer_id", "product_id"], "left_anti")
+    ranked = top_rows_per_group(fresh, ["customer_id"], [F.col("confidence").desc(), F.col("product_id").asc()], n)
+    return ranked.select("customer_id", F.col("position").cast("int").alias("position"), "product_id", "confidence", "rules")
+
+
 def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float) -> DataFrame:
     """Rules X -> y from frequent itemsets: support of X plus y, confidence and lift.
 

@@ -90,10 +90,12 @@ def latest(spark: SparkSession, table: str) -> DataFrame | None:
 def running_popularity(stream: DataFrame, target: str, checkpoint: str) -> None:
     """Distinct buyers per product, updated every micro-batch; guests (null) count as one.
 
-    The stream keeps every distinct (product, customer) pair in its state, so replayed and
-    repeated purchases add nothing, and writes the full count table per batch.
+    The stream keeps every seq and every distinct (product, customer) pair in its state: of a record
+    delivered again only the first delivery counts, even if the values differ, and repeated purchases
+    add nothing. It writes the full count table per batch.
     """
-    pairs = stream.where(F.col("quantity") > 0).select("product_id", "customer_id").dropDuplicates(
+    records = stream.select("seq", "product_id", "customer_id", "quantity").dropDuplicates(["seq"])
+    pairs = records.where(F.col("quantity") > 0).select("product_id", "customer_id").dropDuplicates(
         ["product_id", "customer_id"]
     )
     counts = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("popularity"))

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("txn_lines", "txn_feed", "point_lines", "point_vectors", "center_sets")
+TABLES = ("txn_lines", "txn_feed", "txn_feed_backlog", "point_lines", "point_vectors", "center_sets")
 
 
 def data_root() -> str:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+from conftest import assert_same
 from pyspark.sql import functions as F
 
+from tessera.catalog import streams
 from tessera.streaming import feed_jobs
 
 
@@ -53,3 +55,8 @@ def test_restart_between_files(spark, odd):
     )
     got = feed_jobs.latest(spark, pop_out)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_stop_between_the_two_files(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_same(streams.stream_restart_check(spark, folder), folder, streams.STREAM_RESTART_CHECK_SQL)
