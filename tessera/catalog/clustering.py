@@ -46,12 +46,12 @@ def kcenter_outliers_of(spark, folder, dataset: str, k: int, z: int, buckets: in
     return kc.search_frame(spark, result)
 
 
-def _scaled_search(pts: DataFrame, dim: int, k: int, z: int, alpha: float) -> tuple[kc.SearchResult, int, int, int]:
-    """The search's result, and the numbers of points, buckets and coreset points."""
+def _scaled_search(pts: DataFrame, dim: int, k: int, z: int, alpha: float) -> tuple[kc.SearchResult, int, int, DataFrame]:
+    """The search's result, the numbers of points and buckets, and the coreset."""
     n = pts.count()
     buckets = max(1, math.isqrt(n // (k + z + 1)))
     coreset = kc.weighted_coreset(pts, dim, k, z, buckets)
-    return kc.solve_coreset(coreset, dim, k, z, buckets, alpha), n, buckets, coreset.count()
+    return kc.solve_coreset(coreset, dim, k, z, buckets, alpha), n, buckets, coreset
 
 
 def customer_segments(spark: SparkSession, folder: str, k: int = 5, z: int = 10) -> DataFrame:
@@ -96,7 +96,8 @@ def kcenter_outliers_scaled_of(spark, folder, dataset: str, k: int, z: int, alph
     """
     pts = _points(spark, folder, dataset).select("id", "coords").persist()
     try:
-        result, n, buckets, size = _scaled_search(pts, dimension_of(dataset), k, z, alpha)
+        result, n, buckets, coreset = _scaled_search(pts, dimension_of(dataset), k, z, alpha)
+        size = coreset.count()
     finally:
         pts.unpersist()
     return kc.search_frame(spark, result).select(
@@ -104,6 +105,39 @@ def kcenter_outliers_scaled_of(spark, folder, dataset: str, k: int, z: int, alph
     )
 
 
+def kcenter_best_start_of(spark, folder, dataset: str, k: int, z: int, runs: int = 5, seed: int = 0) -> DataFrame:
+    """One row per run of :func:`kcenter_outliers_scaled_of` from a random start; the smallest objective is marked.
+
+    A run numbers the points anew in the order of a seeded hash of their ids. Buckets follow from the number and a
+    traversal starts at the lowest one, so both become random, yet do not depend on how the table is stored.
+    ``coreset_radius`` is the largest distance from a point to its bucket's coreset. No points: no rows.
+    """
+    dim = dimension_of(dataset)
+    pts = _points(spark, folder, dataset).select(F.col("id").alias("point_id"), "coords").persist()
+    rows = []
+    try:
+        for run in range(runs if pts.head(1) else 0):
+            shuffled = pts.withColumn("_hash", F.xxhash64(F.lit(seed), F.lit(run), F.col("point_id")))
+            numbered = with_position(shuffled, ["_hash", "point_id"], name="id", start=0)
+            result, _, buckets, coreset = _scaled_search(numbered.select("id", "coords"), dim, k, z, 2.0)
+            chosen = [number for _, number, _ in result.centers]
+            names = {r["id"]: r["point_id"] for r in numbered.where(F.col("id").isin(chosen)).collect()}
+            kept = coreset.groupBy("bucket").agg(F.collect_list("coords").alias("_centers"))
+            own = numbered.withColumn("bucket", F.pmod("id", F.lit(buckets)).cast("int")).join(kept, "bucket")
+            reach = own.agg(F.max(kc.min_distance_to_array("coords", "_centers"))).collect()[0][0]
+            objective = geo.kcenter_objective(pts, dim, kc.center_list(result), z).collect()[0]["objective"]
+            found = (result.initial_radius, result.final_radius, result.guesses, float(reach))
+            rows.append((run, float(objective), *found, [names[number] for number in chosen]))
+    finally:
+        pts.unpersist()
+    best = min(rows, key=lambda row: row[1])[0] if rows else None
+    return spark.createDataFrame(
+        [(*row, row[0] == best) for row in rows],
+        "run INT, objective DOUBLE, initial_radius DOUBLE, final_radius DOUBLE, guesses INT, coreset_radius DOUBLE, "
+        "center_ids ARRAY<BIGINT>, is_best BOOLEAN",
+    )
+
+
 def kcenter_outlier_labels_of(
     spark, folder, dataset: str, k: int, z: int, buckets: int, alpha: float = 2.0
 ) -> DataFrame:
@@ -206,6 +240,10 @@ def kcenter_outliers_scaled(spark: SparkSession, folder: str) -> DataFrame:
     return kcenter_outliers_scaled_of(spark, folder, SCALED_DATASET, SCALED_K, SCALED_Z)
 
 
+def kcenter_best_start(spark: SparkSession, folder: str) -> DataFrame:
+    return kcenter_best_start_of(spark, folder, SCALED_DATASET, SCALED_K, SCALED_Z)
+
+
 def kcenter_outlier_labels(spark: SparkSession, folder: str) -> DataFrame:
     return kcenter_outlier_labels_of(
         spark, folder, OUTLIERS_DATASET, OUTLIERS_K, OUTLIERS_Z, OUTLIERS_L, OUTLIERS_ALPHA

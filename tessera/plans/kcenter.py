@@ -140,7 +140,7 @@ def _bucket_centers_frame(spark: SparkSession, state: dict[int, list[tuple[int,
     return spark.createDataFrame(rows, "bucket INT, _centers ARRAY<ARRAY<DOUBLE>>")
 
 
-def _min_distance_to_array(coords: str, centers: str) -> Column:
+def min_distance_to_array(coords: str, centers: str) -> Column:
     return F.aggregate(
         F.col(centers),
         F.lit(float("inf")),
@@ -253,7 +253,7 @@ def weighted_coreset(points: DataFrame, dim: int, k: int, z: int, buckets: int)
             else:
                 table = _bucket_centers_frame(spark, live)
                 scored = pts.join(F.broadcast(table), "bucket").select(
-                    "bucket", "id", "coords", _min_distance_to_array("coords", "_centers").alias("_d")
+                    "bucket", "id", "coords", min_distance_to_array("coords", "_centers").alias("_d")
                 )
             best = scored.groupBy("bucket").agg(
                 F.max(F.struct(F.col("_d"), (-F.col("id")).alias("_neg"), F.col("coords"))).alias("_b")

@@ -99,3 +99,16 @@ def test_kmedian_is_near_the_planted_centers(spark, sf001):
     given = points.kmedian_cost_of(spark, sf001, "feat8", "feat8_near").first()["cost"]
     found = sum(r.cost for r in clustering.kmedian_clustering(spark, sf001).collect())
     assert found <= 1.1 * given
+
+
+def test_best_of_random_starts(spark, odd):
+    points = {r.id: r.coords for r in clustering._points(spark, odd, "feat8").collect()}
+    rows = clustering.kcenter_best_start_of(spark, odd, "feat8", 4, 5, runs=3, seed=2).collect()
+    assert [r.run for r in rows] == [0, 1, 2] and len({tuple(r.center_ids) for r in rows}) > 1
+    for r in rows:
+        gaps = sorted((min(math.dist(p, points[c]) for c in r.center_ids) for p in points.values()), reverse=True)
+        assert math.isclose(r.objective, gaps[5])
+        assert r.objective <= 11 * r.final_radius + r.coreset_radius
+        assert r.final_radius == r.initial_radius * 2 ** (r.guesses - 1)
+    assert [r.run for r in rows if r.is_best] == [min(rows, key=lambda r: (r.objective, r.run)).run]
+    assert clustering.kcenter_best_start_of(spark, odd, "feat8", 4, 5, runs=3, seed=2).collect() == rows
