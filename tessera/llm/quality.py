@@ -173,7 +173,11 @@ def judged_documents(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -
     """
     counts = settled(document_counts(docs).withColumn("base_failed", base_failed()))
     labels = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    fitted = counts.where("not base_failed").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select(*COUNTS).toPandas().to_numpy()
+    passed = counts.where("not base_failed")
+    # Each task sends its lowest hashes to the driver, so hashes that are surely too high for the sample go first.
+    share = min(1.0, 2 * sample / max(passed.count(), 1))
+    low = passed.where(F.xxhash64("doc_id") <= F.lit(int(share * (2**64 - 2**12)) - 2**63)) if share < 1 else passed
+    fitted = low.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select(*COUNTS).toPandas().to_numpy()
     forest = docs.sparkSession.sparkContext.broadcast(IsolationForest(rule_statistics(fitted)) if len(fitted) else None)
 
     def judged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
