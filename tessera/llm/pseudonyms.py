@@ -20,10 +20,14 @@ KEY_SETTING = "spark.tessera.pseudonyms.key"
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 PHONE = r"(?<![\w.+-])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])[2-9]\d\d[ .-]\d{4}(?![\w-])"
-CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
 DATE = r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?![\w/-])"
 NUMBER = r"(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-])"
+#: A run of digit groups with at least 13 digits, up to where another format begins; a card may be any part of it.
+_GROUP = r"\d++(?!\w|-(?!\d))"
+CARD = rf"(?<![\w.-])(?=\d(?:[ -]?\d){{12}}){_GROUP}(?:[ -](?!{'|'.join((EMAIL, DATE, NUMBER, PHONE, ADDRESS))}){_GROUP})*+"
+#: How a card is written beside other numbers. Four groups that begin with a year are a list of years.
+CARD_LAYOUTS = (r"\d{13,19}", r"(?!1[5-9]|20)\d{4}(?:[ -]\d{4}){3}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}", r"(?!1[5-9]|20)\d{4}(?:[ -]\d{4}){3}[ -]\d{1,3}")
 #: All formats but e-mail addresses begin with a digit, a plus or a bracket.
 ANY = rf"{EMAIL}|(?=[\d(+])(?:{'|'.join((DATE, NUMBER, PHONE, CARD, ADDRESS))})"
 #: What every text with such a value holds: an @ before a host, digits around a separator, or 13 digits.
@@ -91,18 +95,26 @@ def _check_sum(digits: Column) -> Column:
 
 
 def card_pseudonym(text: Column, key: str) -> Column:
-    """Another number with the same first digit and length, if the check digit is right."""
+    """The run of digits with other card numbers of the same first digit and length for those with a right check digit.
+
+    A security code, an expiry date or another number may stand beside a card, so its usual layouts count before the whole run.
+    """
     size = lambda n: F.rpad(F.lit("1"), n + 1, "0").cast("long")
 
-    def other(digits: Column) -> Column:
+    def other(card: Column, digits: Column) -> Column:
         inner = F.length(digits) - 2
         half = F.floor(inner / 2).cast("int")
         moved = permuted(f"{key}|card", F.substr(digits, F.lit(2), half), F.substr(digits, half + 2, inner - half), size(half), size(inner - half))
         body = _once(moved, lambda m: F.concat(F.substring(digits, 1, 1), _padded(m["left"], half), _padded(m["right"], inner - half), F.lit("0")))
         checked = _once(body, lambda b: F.concat(F.substr(b, F.lit(1), F.length(b) - 1), ((10 - _check_sum(b) % 10) % 10).cast("string")))
-        return F.when(_check_sum(digits) % 10 == 0, _relaid_once(text, checked))
+        return _relaid_once(card, checked)
+
+    def right(card: Column) -> Column:
+        return _once(_digits(card), lambda digits: F.when(F.length(digits).between(13, 19), _check_sum(digits) % 10 == 0).otherwise(False))
 
-    return _once(_digits(text), other)
+    inside = [F.regexp_extract_all(text, F.lit(rf"(?<!\d)(?=({layout})(?!\d))"), F.lit(1)) for layout in CARD_LAYOUTS]
+    cards = F.filter(F.array_distinct(F.concat(*inside, F.array(text))), right)
+    return F.aggregate(cards, text, lambda said, card: F.when(F.contains(said, card), F.replace(said, card, _once(_digits(card), lambda digits: other(card, digits)))).otherwise(said))
 
 
 def phone_pseudonym(text: Column, key: str) -> Column:
