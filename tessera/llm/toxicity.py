@@ -174,25 +174,29 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 3, steps: int = 40,
             model = ToxicityModel(_fit(windows, steps, rate, seed))
     highest = np.concatenate([model.logits(b) for b, _ in blocks])
     known = np.isfinite(highest)
-    model.slope, model.shift = _line(highest[known], toxic[known])
+    model.slope, model.shift = _line(highest[known], toxic[known] == 0, toxic[known] == 1)
     return model
 
 
-def _line(logits: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and shift so that the scores cross one half where the fewest documents, by share of their class, err."""
+def _line(logits: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Slope and shift so that the scores cross one half where the fewest documents, by share of their class, err.
+
+    ``clean`` and ``toxic`` count the documents at each logit.
+    """
     order = np.argsort(logits)
-    ordered, own = logits[order], toxic[order].astype(bool)
-    errors = np.cumsum(own) / max(own.sum(), 1) + (np.cumsum(~own[::-1])[::-1] - ~own) / max((~own).sum(), 1)
+    ordered, clean, toxic = logits[order], clean[order].astype(np.int64), toxic[order].astype(np.int64)
+    errors = np.cumsum(toxic) / max(toxic.sum(), 1) + (clean.sum() - np.cumsum(clean)) / max(clean.sum(), 1)
     best = np.flatnonzero(errors <= errors.min() + 1e-12)
     best = int(best[len(best) // 2])
     cut = (ordered[best] + ordered[min(best + 1, len(ordered) - 1)]) / 2
-    slope = 4 / max(ordered[own].mean() - cut if own.any() else 1.0, 1e-6)
+    slope = 4 / max((ordered * toxic).sum() / toxic.sum() - cut if toxic.any() else 1.0, 1e-6)
     return float(slope), float(-slope * cut)
 
 
 def fitted_model(docs: DataFrame, labels: DataFrame, per_class: int = 1000):
-    """A model of at most ``per_class`` toxic and as many clean documents, spread by a hash of doc_id; as a broadcast.
+    """A model as a broadcast, its weights learnt from at most ``per_class`` toxic and as many clean documents.
 
+    These are spread by a hash of doc_id. All labelled documents set the cut between toxic and clean.
     ``labels (doc_id, toxic)``: null labels are left out.
     """
     known = labels.select(F.col("doc_id").cast("long"), "toxic").where("doc_id is not null and toxic in (0, 1)")
@@ -200,7 +204,30 @@ def fitted_model(docs: DataFrame, labels: DataFrame, per_class: int = 1000):
     rows = docs.select(F.col("doc_id").cast("long"), "text").join(chosen[0].union(chosen[1]), "doc_id").orderBy("doc_id", "toxic", F.xxhash64("text"))
     sample = rows.select("text", "toxic").limit(4 * per_class).toArrow().combine_chunks()
     texts = sample.column("text").combine_chunks() if len(sample) else pa.array([], pa.string())
-    return docs.sparkSession.sparkContext.broadcast(train(texts, np.array(sample.column("toxic").to_pylist(), np.int64)))
+    toxic = np.array(sample.column("toxic").to_pylist(), np.int64)
+    model = train(texts, toxic)
+    if len(set(toxic.tolist())) == 2:
+        _set_cut(model, docs, known)
+    return docs.sparkSession.sparkContext.broadcast(model)
+
+
+def _set_cut(model: ToxicityModel, docs: DataFrame, labels: DataFrame) -> None:
+    """Set the model's line by the logits of all labelled documents, counted in steps of a hundredth of the line's unit."""
+    sent, unit = docs.sparkSession.sparkContext.broadcast(model), 100 * model.slope
+
+    def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_blocks(batches):
+            logits = sent.value.logits(batch.column("text"))
+            known = np.isfinite(logits)
+            steps = np.round(unit * logits[known]).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").filter(pa.array(known)), pa.array(steps)], ["doc_id", "step"])
+
+    # steps are joined with the labels, not texts: these would all be shuffled
+    steps = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measured, "doc_id long, step long").join(labels, "doc_id")
+    counts = steps.groupBy("step").agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).collect()
+    if counts:
+        step, clean, toxic = np.array(counts, np.int64).T
+        model.slope, model.shift = _line(step / unit, clean, toxic)
 
 
 def toxicity_scores(docs: DataFrame, model) -> DataFrame:
