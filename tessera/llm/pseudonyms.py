@@ -19,9 +19,13 @@ ROUNDS = 8
 KEY_SETTING = "spark.tessera.pseudonyms.key"
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-PHONE = r"(?<![\w.+-])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])[2-9]\d\d[ .-]\d{4}(?![\w-])"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
 DATE = r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?![\w/-])"
+#: North American numbers; without separators they need an area code that can be given out.
+_NATIONAL = r"(?:\+?1[ .-]?)?(?:(?:\(\d{3}\) ?|\d{3}[ .-])[2-9]\d\d[ .-]\d{4}|[2-9]\d\d[2-9]\d{6})"
+#: A plus sign and a country code, perhaps with the zero that is dialled only within the country.
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)(?: ?\(0\))?"
+PHONE = rf"(?<![\w.+-])(?:{_NATIONAL}|{COUNTRY}[ .-]?\d{{7,14}}(?!\w)|{COUNTRY}(?:[ .()/-]{{0,2}}(?!{DATE}|{ADDRESS})\d){{7,14}})(?![\w-])"
 NUMBER = r"(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-])"
 #: A run of digit groups with at least 13 digits, up to where another format begins; a card may be any part of it.
 _GROUP = r"\d++(?!\w|-(?!\d))"
@@ -30,8 +34,8 @@ CARD = rf"(?<![\w.-])(?=\d(?:[ -]?\d){{12}}){_GROUP}(?:[ -](?!{'|'.join((EMAIL,
 CARD_LAYOUTS = (r"\d{13,19}", r"(?!1[5-9]|20)\d{4}(?:[ -]\d{4}){3}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}", r"(?!1[5-9]|20)\d{4}(?:[ -]\d{4}){3}[ -]\d{1,3}")
 #: All formats but e-mail addresses begin with a digit, a plus or a bracket.
 ANY = rf"{EMAIL}|(?=[\d(+])(?:{'|'.join((DATE, NUMBER, PHONE, CARD, ADDRESS))})"
-#: What every text with such a value holds: an @ before a host, digits around a separator, or 13 digits.
-SIGN = r"@[A-Za-z0-9-]|\d(?:[-/. ]\d|\d{12})"
+#: What every text with such a value holds: an @ before a host, digits around a separator, a plus before a digit, or 10 digits.
+SIGN = r"@[A-Za-z0-9-]|\+\d|\d(?:[-/. ]\d|\d{9})"
 
 #: The Gregorian calendar repeats after 146,097 = 189 * 773 days; these are the ones from this day on.
 FIRST_DAY, DAYS = "1800-01-01", (189, 773)
@@ -65,6 +69,11 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, r"\D", "")
 
 
+def _power(size: Column) -> Column:
+    """How many numbers have so many digits."""
+    return F.rpad(F.lit("1"), size + 1, "0").cast("long")
+
+
 def _padded(number: Column, size: Column | int) -> Column:
     return F.lpad(number.cast("string"), size, "0")
 
@@ -99,12 +108,10 @@ def card_pseudonym(text: Column, key: str) -> Column:
 
     A security code, an expiry date or another number may stand beside a card, so its usual layouts count before the whole run.
     """
-    size = lambda n: F.rpad(F.lit("1"), n + 1, "0").cast("long")
-
     def other(card: Column, digits: Column) -> Column:
         inner = F.length(digits) - 2
         half = F.floor(inner / 2).cast("int")
-        moved = permuted(f"{key}|card", F.substr(digits, F.lit(2), half), F.substr(digits, half + 2, inner - half), size(half), size(inner - half))
+        moved = permuted(f"{key}|card", F.substr(digits, F.lit(2), half), F.substr(digits, half + 2, inner - half), _power(half), _power(inner - half))
         body = _once(moved, lambda m: F.concat(F.substring(digits, 1, 1), _padded(m["left"], half), _padded(m["right"], inner - half), F.lit("0")))
         checked = _once(body, lambda b: F.concat(F.substr(b, F.lit(1), F.length(b) - 1), ((10 - _check_sum(b) % 10) % 10).cast("string")))
         return _relaid_once(card, checked)
@@ -118,14 +125,24 @@ def card_pseudonym(text: Column, key: str) -> Column:
 
 
 def phone_pseudonym(text: Column, key: str) -> Column:
-    """Another number laid out by the North American plan; a country code stays."""
+    """Another number laid out by the North American plan, or as many other digits for other countries; a country code stays."""
     digits = _digits(text)
     own = F.right(digits, F.lit(10))
     part = lambda first, size: F.substring(own, first, size).cast("long")
     moved = permuted(f"{key}|phone", part(1, 3) * 800 + part(4, 3) - 200, part(7, 4), 800_000, 10_000)
     country = F.substr(digits, F.lit(1), F.length(digits) - 10)
     split = lambda m: F.concat(country, _padded(F.floor(m["left"] / 800), 3), (m["left"] % 800 + 200).cast("string"), _padded(m["right"], 4))
-    return _relaid_once(text, _once(moved, split))
+    national = _relaid_once(text, _once(moved, split))
+    prefix = F.regexp_extract(text, f"^{COUNTRY}", 0)
+    def other(rest: Column) -> Column:
+        own = _digits(rest)
+        half = F.floor(F.length(own) / 2).cast("int")
+        after = F.length(own) - half
+        moved = permuted(f"{key}|phone abroad", F.substr(own, F.lit(1), half), F.substr(own, half + 1, after), _power(half), _power(after))
+        return _relaid_once(rest, _once(moved, lambda m: F.concat(_padded(m["left"], half), _padded(m["right"], after))))
+
+    abroad = F.concat(prefix, _once(F.substr(text, F.length(prefix) + 1), other))
+    return F.when(text.rlike(f"^{_NATIONAL}$"), national).otherwise(abroad)
 
 
 def address_pseudonym(text: Column, key: str) -> Column:
