@@ -59,7 +59,7 @@ def placed_turns(turns: DataFrame) -> DataFrame:
 def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 256, history_turns: int = 4) -> DataFrame:
     """``conv_id, window, formatted, repeated, loss`` for ``turns (conv_id, turn, role, text)``.
 
-    A window has at most ``budget`` tokens, as counted by ``TOKEN``, unless a single turn or the system turn has more.
+    A window has at most ``budget`` tokens, as counted by ``TOKEN``, unless the system turn and one other turn have more.
     Its first ``repeated`` turns are context: the system turn, then up to ``history_turns`` turns of ``history`` tokens in all.
     ``loss`` lists the spans of new assistant texts in ``formatted``, in characters from 0, the end not included.
 
@@ -73,13 +73,14 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 256, histo
     alone = (high > low) & (F.col("before") % cell != 0)
     own = placed.withColumn("window", F.when(is_system, F.lit(0)).otherwise(2 * low + alone.cast("long")))
 
-    windows = own.groupBy("conv_id", "window").agg(F.min("place").alias("first"), F.min("before").alias("begin"), F.max("system").alias("system"))
+    windows = own.groupBy("conv_id", "window").agg(F.min("place").alias("first"), F.min("before").alias("begin"), F.max("system").alias("system"), F.sum(F.when(~is_system, F.col("tokens")).otherwise(0)).alias("size"))
+    windows = windows.withColumn("room", F.least(F.lit(history), F.lit(budget) - F.col("system") - F.col("size")))
     least = F.when(F.col("system") > 0, F.lit(1)).otherwise(F.lit(0))
     from_place = F.greatest(least, F.col("first") - history_turns)
     earlier = F.when(F.col("first") > from_place, F.sequence(from_place, F.col("first") - 1)).otherwise(F.array().cast("array<long>"))
     with_system = F.when((F.col("system") > 0) & (F.col("first") > 0), F.array(F.lit(0).cast("long"))).otherwise(F.array().cast("array<long>"))
-    asked = windows.select("conv_id", "window", "begin", F.explode(F.concat(with_system, earlier)).alias("place"))
-    context = asked.join(placed, ["conv_id", "place"]).where(is_system | (F.col("begin") - F.col("before") <= history))
+    asked = windows.select("conv_id", "window", "begin", "room", F.explode(F.concat(with_system, earlier)).alias("place"))
+    context = asked.join(placed, ["conv_id", "place"]).where(is_system | (F.col("begin") - F.col("before") <= F.col("room")))
 
     columns = ["conv_id", "window", "place", "role", "text"]
     rows = own.select(*columns, F.lit(False).alias("again")).union(context.select(*columns, F.lit(True)))

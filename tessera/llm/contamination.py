@@ -45,11 +45,8 @@ class ItemIndex:
 
     def contained(self, document: np.ndarray, hits: np.ndarray, percent: int) -> Iterator[tuple[int, int, int]]:
         """``item_id, shared shingles, item shingles`` of items contained in a document, given its hits."""
-        candidates = set()
-        for largest, known in self.signatures.items():
-            for window in np.unique(np.concatenate([hits // largest, np.maximum(hits // largest - 1, 0)])).tolist():
-                for value in _signature(document[window * largest : (window + 2) * largest], largest).tolist():
-                    candidates.update(known.get(value, ()))
+        values = np.unique(document[hits]).tolist()
+        candidates = {i for known in self.signatures.values() for value in values for i in known.get(value, ())}
         if candidates:
             own = np.unique(document)
             for i in sorted(candidates):

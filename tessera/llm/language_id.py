@@ -105,12 +105,13 @@ def train(texts: pa.Array, languages: list[str], steps: int = 150, rate: float =
 def fitted_model(docs: DataFrame, per_language: int = 300):
     """A model of at most ``per_language`` texts of each ``lang``, spread by a hash of doc_id; as a broadcast.
 
+    So few ids are chosen that they go to the texts, and no other text moves.
     Rows without doc_id, lang or text are left out.
     """
     known = docs.where("doc_id is not null and lang is not null and text is not null")
     by_language = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = known.select("doc_id", "lang").withColumn("place", F.row_number().over(by_language)).where(F.col("place") <= per_language)
-    rows = known.select("doc_id", "text").join(chosen.select("doc_id", "lang").distinct(), "doc_id").orderBy("lang", "doc_id", F.xxhash64("text"))
+    rows = known.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "lang").distinct()), "doc_id").orderBy("lang", "doc_id", F.xxhash64("text"))
     sample = rows.select("text", "lang").toArrow().combine_chunks()
     texts = sample.column("text").combine_chunks() if len(sample) else pa.array([], pa.string())
     return docs.sparkSession.sparkContext.broadcast(train(texts, sample.column("lang").to_pylist()))

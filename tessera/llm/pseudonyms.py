@@ -7,6 +7,8 @@ different values different ones, and nobody without the key can tell which value
 
 from __future__ import annotations
 
+import secrets
+
 from collections.abc import Callable
 from functools import reduce
 
@@ -225,10 +227,12 @@ def pseudonym(text: Column, key: str) -> Column:
 
 
 def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with ``text`` rewritten: e-mail addresses, dates, social security, phone and card numbers and IPv4 addresses.
+    """``docs`` with ``text`` rewritten by a secret ``key``: e-mail addresses, dates, social security, phone and card numbers and IPv4 addresses.
 
     Null and empty texts stay, as do all other columns and repeated rows. Numbers that fail their check stay.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
     text = F.col("text")
     found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
     new = F.concat(F.transform(found, lambda value: pseudonym(value, key)), F.array(F.lit("")))
@@ -237,6 +241,11 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     return docs.withColumn("text", F.when(text.rlike(SIGN) & text.rlike(ANY), rewritten).otherwise(text))
 
 
+def session_key(spark: SparkSession) -> str:
+    """The secret key that the session names; without one, a random key that nobody can use again."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with pseudonyms for personal data; the key comes from the session."""
-    return pseudonymised(read_table(spark, folder, "documents"), spark.conf.get(KEY_SETTING, "tessera"))
+    return pseudonymised(read_table(spark, folder, "documents"), session_key(spark))
