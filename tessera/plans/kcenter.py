@@ -12,7 +12,6 @@ for a whole data set, (bucket, rank) for a coreset), and the earliest point wins
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -22,8 +21,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.vectors import array_squared_distance
+from tessera.functions.vectors import array_squared_distance, coordinate_terms
 from tessera.operators import geometry as geo
+from tessera.operators.heaviest_ball import Grid, cell_sums, heaviest_ball
 
 # Rows fetched to find the first distinct points before switching to a distributed dedupe.
 _FIRST_FETCH_ROUNDS = 2
@@ -318,39 +318,14 @@ def _uncovered_expr(coords: str, dim: int, centers: Sequence[tuple[int, int, tup
     return d >= F.lit(float(cover))
 
 
-def cover_bound(points: DataFrame, dim: int, radius: float, span: float) -> int:
-    """Upper bound on the weight any ball of ``radius`` can hold.
-
-    Weights are summed per grid cell of width just above ``radius``; a ball lies inside the
-    3^g block of cells around its center's cell, so the heaviest block bounds every ball.
-    Only per-cell sums are shuffled.
-    """
-    width = geo.grid_width(radius, span)
-    g = min(dim, geo.MAX_GRID_DIMS)
-    cells = [F.floor(t / F.lit(width)).cast("long") for t in geo.coordinate_terms("coords", g)]
-    per_cell = points.groupBy(*[c.alias(f"_c{i}") for i, c in enumerate(cells)]).agg(
-        F.sum("weight").alias("_w")
-    )
-    blocks = F.array(
-        *[
-            F.struct(*[(F.col(f"_c{i}") + F.lit(o)).alias(f"_c{i}") for i, o in enumerate(offsets)])
-            for offsets in itertools.product((-1, 0, 1), repeat=g)
-        ]
-    )
-    spread = per_cell.select(F.explode(blocks).alias("_b"), "_w")
-    best = spread.groupBy("_b").agg(F.sum("_w").alias("_s")).agg(F.max("_s")).collect()[0][0]
-    return int(best or 0)
-
-
 def greedy_cover(
     points: DataFrame, dim: int, k: int, z: float, alpha: float = 0.0, order_col: str = "ord"
 ) -> SearchResult:
     """At most k centers leaving at most z weight uncovered, by greedy covering and radius doubling.
 
-    ``points`` has ``order_col, id, coords, weight``. For each guess r, the pairs within the
-    ball radius (1+2 alpha) r are built once with a grid join and persisted; each center then
-    costs one aggregation over the pairs whose two ends are still uncovered, which yields both
-    the heaviest uncovered ball (earliest point on ties) and the uncovered weight.
+    ``points`` has ``order_col, id, coords, weight``. For each guess r, every center is the point
+    whose ball of radius (1+2 alpha) r holds most uncovered weight (earliest point on ties). Sums
+    over grid cells bound the balls, and only points that can win are weighed exactly.
     """
     if k < 1 or z < 0 or alpha < 0:
         raise ValueError("need k >= 1, z >= 0, alpha >= 0")
@@ -363,8 +338,9 @@ def greedy_cover(
             first = pts.orderBy("ord").limit(1).collect()[0]
             return SearchResult([(int(first["ord"]), int(first["id"]), _key(first["coords"]))], 0.0, 0.0, 1)
         r0 = half_min_distance([c for _, c in taken])
-        span = geo.coordinate_span(pts, dim)
-        total = pts.agg(F.sum("weight")).collect()[0][0] or 0
+        terms = coordinate_terms("coords", min(dim, geo.MAX_GRID_DIMS))
+        box = pts.agg(*(F.min(t) for t in terms), *(F.max(t) for t in terms)).collect()[0]
+        low, high = box[: len(terms)], box[len(terms) :]
         r = r0
         guesses = 0
         while True:
@@ -372,49 +348,20 @@ def greedy_cover(
             if r == 0.0 or math.isinf(r):
                 raise ArithmeticError("radius search reached 0 or infinity before covering the points")
             ball, cover = (1 + 2 * alpha) * r, (3 + 4 * alpha) * r
-            if total - k * cover_bound(pts, dim, cover, span) > z:
-                # k cover balls cannot take in enough weight: this guess fails for certain.
-                r *= 2.0
-                continue
-            pairs = (
-                geo.radius_join(pts, pts, dim, ball, span, left_cols=["ord"], right_cols=["ord", "weight"])
-                .select("left_ord", "left_id", "left_coords", "right_ord", "right_coords", "right_weight")
-                .persist()
-            )
-            try:
-                centers: list[tuple[int, int, tuple]] = []
-                while True:
-                    if len(centers) == k:
-                        left = pts.where(_uncovered_expr("coords", dim, centers, cover))
-                        uncovered_weight = left.agg(F.sum("weight")).collect()[0][0] or 0
-                        break
-                    live = pairs.where(
-                        _uncovered_expr("left_coords", dim, centers, cover)
-                        & _uncovered_expr("right_coords", dim, centers, cover)
-                    )
-                    per_point = live.groupBy("left_ord", "left_id").agg(
-                        F.sum("right_weight").alias("_ball"),
-                        F.sum(F.when(F.col("left_ord") == F.col("right_ord"), F.col("right_weight"))).alias("_own"),
-                        F.first("left_coords").alias("_coords"),
-                    )
-                    row = per_point.agg(
-                        F.max(
-                            F.struct(
-                                F.col("_ball"),
-                                (-F.col("left_ord")).alias("_neg"),
-                                F.col("left_id"),
-                                F.col("_coords"),
-                            )
-                        ).alias("_best"),
-                        F.sum("_own").alias("_w"),
-                    ).collect()[0]
-                    uncovered_weight = row["_w"] or 0
-                    if uncovered_weight <= 0:
-                        break
-                    best = row["_best"]
-                    centers.append((-int(best["_neg"]), int(best["left_id"]), _key(best["_coords"])))
-            finally:
-                pairs.unpersist()
+            grid = Grid.over(low, high, ball)
+            centers: list[tuple[int, int, tuple]] = []
+            while True:
+                left = pts.where(_uncovered_expr("coords", dim, centers, cover))
+                if len(centers) == k:
+                    uncovered_weight = left.agg(F.sum("weight")).collect()[0][0] or 0
+                    break
+                sums = cell_sums(left, grid)
+                uncovered_weight = sums[1].sum()
+                coverable = (k - len(centers)) * grid.bounds(sums[1], cover, False)[1].max()
+                if uncovered_weight <= 0 or uncovered_weight - coverable > z:
+                    # nothing is left, or the remaining centers cannot take in enough for certain
+                    break
+                centers.append(heaviest_ball(left, grid, sums, ball, dim))
             if uncovered_weight <= z:
                 return SearchResult(centers, r0, r, guesses)
             r *= 2.0
