@@ -6,35 +6,34 @@ returns the table the stream produced.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import scratch_path, table_path
-from tessera.sources.feed import FEED_COLUMNS
+from tessera.session import scratch_path
+from tessera.sources.feed import FEED_COLUMNS, FEED_SCHEMA
 from tessera.streaming import feed_jobs
 
+POPULARITY = "product_id STRING, popularity BIGINT"
 RESERVOIR_SIZE = 1000
 RESERVOIR_SEED = 5
 
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_jobs.feed_stream(spark, folder, os.path.basename(table_path(folder, "txn_feed")))
+    return feed_jobs.feed_stream(spark, folder, "txn_feed")
 
 
 def feed_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The feed landed once per seq in a typed table."""
     out, ckpt = feed_jobs.job_folders(scratch_path(spark, "feed-ingest"))
     feed_jobs.ingest_feed(_stream(spark, folder), out, ckpt)
-    return spark.read.parquet(out).select(FEED_COLUMNS)
+    return feed_jobs.landed(spark, out).select(FEED_COLUMNS)
 
 
 def streaming_product_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct buyers per product kept up to date by a stateful stream."""
     out, ckpt = feed_jobs.job_folders(scratch_path(spark, "feed-popularity"))
     feed_jobs.running_popularity(_stream(spark, folder), out, ckpt)
-    return feed_jobs.latest(spark, out)
+    return feed_jobs.latest(spark, out, POPULARITY)
 
 
 def windowed_popularity_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,14 +47,14 @@ def reservoir_sample_feed(spark: SparkSession, folder: str, m: int = RESERVOIR_S
     """A uniform fixed-size sample of distinct feed records kept while streaming."""
     out, ckpt = feed_jobs.job_folders(scratch_path(spark, "feed-reservoir"))
     feed_jobs.reservoir_sample(_stream(spark, folder), out, ckpt, m, seed)
-    return feed_jobs.latest(spark, out).select("seq", "product_id", "customer_id", "country", "quantity")
+    return feed_jobs.latest(spark, out, FEED_SCHEMA).select("seq", "product_id", "customer_id", "country", "quantity")
 
 
 def approx_distinct_customers_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct known customers from a sketch kept in streaming state."""
     out, ckpt = feed_jobs.job_folders(scratch_path(spark, "feed-customers"))
     feed_jobs.distinct_customer_sketch(_stream(spark, folder), out, ckpt)
-    state = feed_jobs.latest(spark, out)
+    state = feed_jobs.latest(spark, out, "sketch binary")
     return state.select(F.round(F.hll_sketch_estimate("sketch")).cast("long").alias("est_customers"))
 
 
@@ -67,11 +66,11 @@ def stream_restart_check(spark: SparkSession, folder: str) -> DataFrame:
     """
     landed, landed_progress = feed_jobs.job_folders(scratch_path(spark, "restart-ingest"))
     counts, counts_progress = feed_jobs.job_folders(scratch_path(spark, "restart-popularity"))
-    for files in ("txn_feed.parquet", "txn_feed{,_backlog}.parquet"):
-        feed_jobs.ingest_feed(feed_jobs.feed_stream(spark, folder, files), landed, landed_progress)
-        feed_jobs.running_popularity(feed_jobs.feed_stream(spark, folder, files), counts, counts_progress)
-    records = spark.read.parquet(landed).select(FEED_COLUMNS)
-    return records.join(feed_jobs.latest(spark, counts), "product_id", "left").select(*FEED_COLUMNS, "popularity")
+    for files in (["txn_feed"], ["txn_feed", "txn_feed_backlog"]):
+        feed_jobs.ingest_feed(feed_jobs.feed_stream(spark, folder, *files), landed, landed_progress)
+        feed_jobs.running_popularity(feed_jobs.feed_stream(spark, folder, *files), counts, counts_progress)
+    records = feed_jobs.landed(spark, landed).select(FEED_COLUMNS)
+    return records.join(feed_jobs.latest(spark, counts, POPULARITY), "product_id", "left").select(*FEED_COLUMNS, "popularity")
 
 
 FEED_INGEST_STREAM_SQL = """

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.sources.feed import FEED_SCHEMA
+from tessera.session import table_path
 
-def feed_stream(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The feed as a stream of the Parquet files in ``folder`` whose names match ``pattern``."""
-    return spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", pattern).parquet(folder)
+def feed_stream(spark: SparkSession, folder: str, *tables: str) -> DataFrame:
+    """The feed as a stream of the files of these Parquet ``tables`` of a folder, each a file or a folder of part files."""
+    return spark.readStream.schema(FEED_SCHEMA).parquet(table_path(folder, f"{{{','.join(tables)}}}"))
 
 
 def _run(query) -> None:
@@ -82,9 +83,16 @@ def _write_version(df: DataFrame, table: str, batch_id: int) -> None:
     )
 
 
-def latest(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest version of a table written per micro-batch."""
-    return _latest_version(spark, table)
+def latest(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The newest version of a table written per micro-batch; without rows before the first record arrives."""
+    found = _latest_version(spark, table)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
+def landed(spark: SparkSession, table: str) -> DataFrame:
+    """The records that ``ingest_feed`` wrote so far."""
+    written = _versions(spark, table)
+    return spark.createDataFrame([], FEED_SCHEMA) if written is None else written.drop("batch_id")
 
 
 def running_popularity(stream: DataFrame, target: str, checkpoint: str) -> None:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
-from conftest import assert_same
+import pytest
+from conftest import assert_same, rows_of
 from pyspark.sql import functions as F
 
 from tessera.catalog import streams
@@ -53,10 +54,26 @@ def test_restart_between_files(spark, odd):
         .groupBy("product_id")
         .count()
     )
-    got = feed_jobs.latest(spark, pop_out)
+    got = feed_jobs.latest(spark, pop_out, streams.POPULARITY)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
 def test_stop_between_the_two_files(spark, sf001, odd):
     for folder in (sf001, odd):
         assert_same(streams.stream_restart_check(spark, folder), folder, streams.STREAM_RESTART_CHECK_SQL)
+
+
+JOBS = [streams.feed_ingest_stream, streams.streaming_product_popularity, streams.reservoir_sample_feed, streams.stream_restart_check]
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_tables_of_many_files_and_empty_tables(spark, sf0001, job):
+    parts, empty = tempfile.mkdtemp(prefix="feed-parts-"), tempfile.mkdtemp(prefix="feed-empty-")
+    for name in ("txn_feed", "txn_feed_backlog"):
+        table = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+        table.repartition(4).write.parquet(os.path.join(parts, f"{name}.parquet"))
+        table.limit(0).write.parquet(os.path.join(empty, f"{name}.parquet"))
+    whole = job(spark, sf0001)
+    assert rows_of(job(spark, parts)) == rows_of(whole)
+    nothing = job(spark, empty)
+    assert nothing.columns == whole.columns and nothing.collect() == []
