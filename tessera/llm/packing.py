@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
@@ -21,43 +20,80 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import settled
-from tessera.llm.text_bytes import text_blocks
+from tessera.llm.text_bytes import bytes_of, span_hashes, text_blocks
 from tessera.session import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How byte-level BPE vocabularies of this family split a text before they merge bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_WORDS = 200_000
+#: Strings that stand for one id wherever a text has them.
+SPECIAL = {"<|endoftext|>": 50256}
+MOST_UNITS = 200_000
+#: First bytes of characters that are no white space; a space before them begins a unit.
+OPENS_WORD = np.zeros(256, bool)
+OPENS_WORD[0x21:0x80] = OPENS_WORD[0xC3:0xE1] = OPENS_WORD[0xE4:0xF5] = True
 
 
-class WordTokens(dict):
-    """Token ids of a space and a word, as bytes; kept for words seen before.
+class UnitTokens:
+    """Token ids of units: a space and what follows, up to the next such space.
 
-    The split pattern always cuts before a single space, so words can be tokenized on their own.
+    The split pattern always cuts before a space that a word follows, so units can be tokenized on their own. Each
+    different one is tokenized once, by its hash, and its ids are then copied to all its places at once.
     """
 
     def __init__(self, ranks: str, end_id: int):
         table = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
-        self.kind = "<u2" if max(end_id, *table.values()) < 1 << 16 else "<u4"
-        self.end = np.array([end_id], self.kind).tobytes()
-        self.spaces = re.compile(r" \s")
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), self.kind).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= MOST_WORDS:
-            self.clear()
-        self[word] = ids = self.whole(" " + word)
-        return ids
-
-    def of(self, text: str) -> bytes:
-        """The ids of a text and its end."""
-        if self.spaces.search(text):
-            return self.whole(text) + self.end
-        first, *words = text.split(" ")
-        return self.whole(first) + b"".join(map(self.__getitem__, words)) + self.end
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens=SPECIAL)
+        self.widths = np.zeros(max(*table.values(), *SPECIAL.values()) + 1, np.int64)
+        for token, rank in (table | {text.encode(): rank for text, rank in SPECIAL.items()}).items():
+            self.widths[rank] = len(token)
+        self.end_id = end_id
+        self.forget()
+
+    def forget(self) -> None:
+        """Only the end, as unit 0, stays known."""
+        self.known: dict[int, int] = {}
+        self.ids, self.sizes = np.array([self.end_id], "<u4"), np.ones(1, np.int64)
+
+    def units_of(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The number of each unit; new ones are tokenized."""
+        hashes, first, at = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        if len(self.known) + len(hashes) > MOST_UNITS:
+            self.forget()
+        numbers = np.array([self.known.get(h, 0) for h in hashes.tolist()], np.int64)
+        new = np.flatnonzero(numbers == 0)
+        lone = (data[starts[first[new]]] != 0x20) | ~OPENS_WORD[data[np.minimum(starts[first[new]] + 1, len(data) - 1)]]
+        found = [self.joint_tokens(data, starts[first[new[~lone]]], ends[first[new[~lone]]])]
+        found += [self.joint_tokens(data, starts[i : i + 1], ends[i : i + 1]) for i in first[new[lone]]]
+        new = np.concatenate([new[~lone], new[lone]])
+        numbers[new] = len(self.sizes) + np.arange(len(new))
+        self.known.update(zip(hashes[new].tolist(), numbers[new].tolist(), strict=True))
+        self.ids, self.sizes = (np.concatenate([old, *more]) for old, more in zip((self.ids, self.sizes), zip(*found, strict=True), strict=True))
+        return numbers[at]
+
+    def joint_tokens(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of units, tokenized as one text, and how many each has. If there are several, each begins with a space and a word."""
+        sizes = ends - starts
+        after = np.cumsum(sizes)
+        joined = data[np.repeat(ends - after, sizes) + np.arange(sizes.sum())]
+        ids = self.encoding.encode_to_numpy(joined.tobytes().decode(), allowed_special="all").astype("<u4")
+        return ids, np.diff(np.searchsorted(np.cumsum(self.widths[ids]), after) + 1, prepend=0)
+
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each with its end, and the n+1 offsets of the texts in them."""
+        data, offsets = bytes_of(texts)
+        opens = np.zeros(len(data) + 1, bool)
+        opens[:-2] = (data[:-1] == 0x20) & OPENS_WORD[data[1:]]
+        opens[np.maximum(offsets[1:] - 1, 0)] = False
+        opens[offsets[:-1][np.diff(offsets) > 0]] = True
+        starts = np.flatnonzero(opens)
+        rows = np.searchsorted(starts, offsets)
+        units = self.units_of(data, starts, np.append(starts[1:], len(data))[: len(starts)])
+        units = np.insert(units, rows[1:], 0)
+        counts, begins = self.sizes[units], (np.cumsum(self.sizes) - self.sizes)[units]
+        after = np.cumsum(counts)
+        ids = self.ids[np.repeat(begins - after + counts, counts) + np.arange(after[-1] if len(after) else 0)]
+        return ids, np.concatenate([[0], after[rows[1:] + np.arange(len(texts))]])
 
 
 def tokenized(docs: DataFrame, ranks: str, end_id: int) -> DataFrame:
@@ -65,13 +101,14 @@ def tokenized(docs: DataFrame, ranks: str, end_id: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, part, before = WordTokens(shared.value, end_id), TaskContext.get().partitionId(), 0
+        tokens, part, before = UnitTokens(shared.value, end_id), TaskContext.get().partitionId(), 0
         for batch in text_blocks(batches):
-            ids = [tokens.of(text or "") for text in batch.column("text").to_pylist()]
-            counts = np.array([len(x) for x in ids], np.int64) // np.dtype(tokens.kind).itemsize
-            places = before + np.cumsum(counts) - counts
-            before += int(counts.sum())
-            columns = [pa.array(np.full(len(ids), part)), pa.array(places), batch.column("doc_id"), pa.array(counts), pa.array(ids, pa.binary())]
+            ids, offsets = tokens.of(batch.column("text"))
+            narrow = ids.astype("<u2") if not len(ids) or ids.max() < 1 << 16 else ids
+            bounds = pa.py_buffer((offsets * narrow.itemsize).astype("<i4"))
+            rows = pa.Array.from_buffers(pa.binary(), len(batch), [None, bounds, pa.py_buffer(narrow)])
+            columns = [pa.array(np.full(len(batch), part)), pa.array(before + offsets[:-1]), batch.column("doc_id"), pa.array(np.diff(offsets)), rows]
+            before += len(ids)
             yield pa.RecordBatch.from_arrays(columns, ["part", "before", "doc_id", "doc_tokens", "ids"])
 
     schema = "part long, before long, doc_id long, doc_tokens long, ids binary"
@@ -84,7 +121,7 @@ def packed_pieces(docs: DataFrame, ranks_file: str, length: int = 1024, end_id:
     ``start`` counts the document's ids before the piece, ``ids`` holds its ``length`` ids as little-endian 32-bit
     numbers, ``doc_tokens`` counts all ids of the document with its end. ``sequence_id`` and ``offset`` say where
     the piece lies. Only the last sequence can be shorter than ``length``. A null or empty text is its end alone;
-    every row is packed, repeated ones and those without doc_id too. Special tokens' strings are ordinary text.
+    every row is packed, repeated ones and those without doc_id too. The strings in ``SPECIAL`` become their ids.
     """
     with open(ranks_file) as file:
         kept = settled(tokenized(docs, file.read(), end_id))
