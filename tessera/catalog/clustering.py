@@ -12,6 +12,7 @@ from tessera.operators import geometry as geo
 from tessera.operators.ordering import with_position
 from tessera.plans import kcenter as kc
 from tessera.plans import lloyd
+from tessera.plans.density import density_clusters
 from tessera.session import read_table
 from tessera.sources.points import clean_points, dimension_of, load_centers
 
@@ -260,6 +261,7 @@ def coreset_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 KMEANS_DATASET, KMEANS_SET, KMEANS_ITERATIONS = "geo2", "geo2_random", 20
 KMEDIAN_DATASET, KMEDIAN_K, KMEDIAN_ITERATIONS = "feat8", 7, 10
+DENSITY_DATASET, DENSITY_EPS, DENSITY_WEIGHT = "geo2", 50.0, 100
 
 
 def kmeans_clustering_of(spark, folder, dataset: str, center_set: str, iterations: int) -> DataFrame:
@@ -285,6 +287,11 @@ def kmedian_clustering_of(spark, folder, dataset: str, k: int, iterations: int)
         pts.unpersist()
 
 
+def density_clustering_of(spark, folder, dataset: str, eps: float, min_weight: int) -> DataFrame:
+    """Connected dense regions of any shape; every clean point is a core, border or noise point."""
+    return density_clusters(_points(spark, folder, dataset), dimension_of(dataset), eps, min_weight)
+
+
 def _materialized(summary: DataFrame) -> DataFrame:
     """A k-row summary computed now, before its input is released."""
     return summary.sparkSession.createDataFrame(summary.collect(), summary.schema)
@@ -296,3 +303,7 @@ def kmeans_clustering(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmedian_clustering(spark: SparkSession, folder: str) -> DataFrame:
     return kmedian_clustering_of(spark, folder, KMEDIAN_DATASET, KMEDIAN_K, KMEDIAN_ITERATIONS)
+
+
+def density_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    return density_clustering_of(spark, folder, DENSITY_DATASET, DENSITY_EPS, DENSITY_WEIGHT)
