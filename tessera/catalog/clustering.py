@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.catalog.retail import customer_product_breadth
+from tessera.functions.vectors import finite_vector
 from tessera.operators import geometry as geo
 from tessera.operators.ordering import with_position
 from tessera.plans import kcenter as kc
@@ -55,6 +56,32 @@ def _scaled_search(pts: DataFrame, dim: int, k: int, z: int, alpha: float) -> tu
     return kc.solve_coreset(coreset, dim, k, z, buckets, alpha), n, buckets, coreset
 
 
+def _with_outliers(near: DataFrame, z: int, tie: str = "id") -> DataFrame:
+    """``near (id, distance, ...)`` with ``is_outlier`` set for the ``z`` farthest points, by ``tie`` where they are as far."""
+    far = near.orderBy(F.col("distance").desc(), F.col(tie).asc()).limit(z).select("id", F.lit(True).alias("_far"))
+    return near.join(far, "id", "left").withColumn("is_outlier", F.col("_far").isNotNull()).drop("_far")
+
+
+def clustered_points(points: DataFrame, k: int, z: int) -> DataFrame:
+    """Cluster a table ``point_id, coords`` of any dimension around ``k`` of its points, the ``z`` farthest ones flagged.
+
+    The dimension is that of the lowest ``point_id`` whose coordinates are all finite; rows of another dimension, with
+    null or other than finite coordinates, and copies of a ``point_id`` are left out. Further columns are ignored.
+    ``center_id`` is the point that the nearest center stands on. No clean points: no rows.
+    """
+    size = F.size("coords")
+    finite = points.where(finite_vector("coords", size) & (size > 0))
+    dim = finite.agg(F.min_by(size, "point_id")).collect()[0][0] or 0
+    pts = finite.where(size == dim).select(F.col("point_id").alias("id"), "coords").dropDuplicates(["id"]).persist()
+    try:
+        result = _scaled_search(pts, dim, k, z, 2.0)[0]
+    finally:
+        pts.unpersist()
+    near = geo.nearest_center(pts, dim, kc.center_list(result))
+    centers = F.array(*[F.lit(pid) for _, pid, _ in result.centers]).cast("array<long>")
+    return _with_outliers(near, z).select("id", F.get(centers, F.col("center_rank")).alias("center_id"), "distance", "is_outlier")
+
+
 def customer_segments(spark: SparkSession, folder: str, k: int = 5, z: int = 10) -> DataFrame:
     """Known customers grouped by how many products and transactions they bought, the ``z`` farthest ones flagged.
 
@@ -76,17 +103,15 @@ def customer_segments(spark: SparkSession, folder: str, k: int = 5, z: int = 10)
             "distance DOUBLE, is_outlier BOOLEAN"
         )
     near = geo.nearest_center(pts, 2, kc.center_list(result)).withColumnRenamed("center_rank", "segment")
-    far = near.orderBy(F.col("distance").desc(), F.col("customer_id").asc()).limit(z)
-    flagged = near.join(far.select("id", F.lit(True).alias("_far")), "id", "left")
     center = F.element_at(F.array(*[F.lit(names[pid]) for pid in chosen]), F.col("segment") + 1)
-    return flagged.select(
+    return _with_outliers(near, z, "customer_id").select(
         "customer_id",
         "products",
         "transactions",
         "segment",
         center.alias("center_customer"),
         "distance",
-        F.col("_far").isNotNull().alias("is_outlier"),
+        "is_outlier",
     )
 
 
@@ -147,16 +172,7 @@ def kcenter_outlier_labels_of(
     pts = _points(spark, folder, dataset)
     result = kc.kcenter_outliers(pts.select("id", "coords"), dim, k, z, buckets, alpha)
     near = geo.nearest_center(pts, dim, kc.center_list(result)).select("id", "center_rank", "distance")
-    if z == 0:
-        return near.withColumn("is_outlier", F.lit(False))
-    far = (
-        near.orderBy(F.col("distance").desc(), F.col("id").asc())
-        .limit(z)
-        .select("id", F.lit(True).alias("_far"))
-    )
-    return near.join(F.broadcast(far), "id", "left").select(
-        "id", "center_rank", "distance", F.coalesce("_far", F.lit(False)).alias("is_outlier")
-    )
+    return _with_outliers(near, z)
 
 
 def clustering_report_of(

@@ -9,8 +9,9 @@ from tessera.catalog.retail import EXPORT_LINES_SQL
 from tessera.operators import popularity as pop
 from tessera.operators import sketches
 from tessera.operators.ordering import top_rows_per_group
-from tessera.session import read_table
-from tessera.sources.feed import feed_purchases, records, utc_date
+from tessera.plans.daily_buyers import DAILY_COLUMNS, correct_daily_buyers, daily_buyers, publish_daily_buyers
+from tessera.session import read_table, scratch_path
+from tessera.sources.feed import feed_purchases, records
 from tessera.sources.transactions import purchases
 
 DEFAULT_TOP = 10
@@ -48,13 +49,14 @@ def feed_top_products(spark: SparkSession, folder: str, h: int = DEFAULT_TOP, co
 
 def daily_product_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct buyers, units and purchase records per product and UTC sale day."""
-    recs = records(_feed(spark, folder), "product_id", "customer_id", "quantity", "invoice_ts")
-    bought = recs.where(F.col("quantity") > 0)
-    return bought.groupBy(utc_date("invoice_ts").alias("sale_date"), "product_id").agg(
-        F.count_distinct(F.struct("customer_id")).alias("buyers"),
-        F.sum("quantity").cast("long").alias("units"),
-        F.count(F.lit(1)).alias("records"),
-    )
+    return daily_buyers(records(_feed(spark, folder), *DAILY_COLUMNS))
+
+
+def daily_buyers_correction(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the daily table of the feed, correct it by the feed's second file, and list what changed."""
+    feed, table = _feed(spark, folder), scratch_path(spark, "daily-buyers")
+    publish_daily_buyers(feed, table)
+    return correct_daily_buyers(table, feed, read_table(spark, folder, "txn_feed_backlog"))
 
 
 def feed_late_records(spark: SparkSession, folder: str, lateness_us: int = DEFAULT_LATENESS_US) -> DataFrame:
@@ -178,6 +180,24 @@ SELECT CAST(invoice_ts AT TIME ZONE 'UTC' AS DATE) AS sale_date, product_id,
 FROM recs WHERE quantity > 0 GROUP BY ALL
 """
 
+DAILY_BUYERS_CORRECTION_SQL = """
+WITH recs AS (
+  SELECT DISTINCT ON (seq) * FROM (
+    SELECT true AS early, * FROM txn_feed
+    UNION ALL BY NAME SELECT false AS early, * FROM txn_feed_backlog WHERE seq NOT IN (SELECT seq FROM txn_feed)
+  )
+),
+daily AS (
+  SELECT CAST(invoice_ts AT TIME ZONE 'UTC' AS DATE) AS sale_date, product_id,
+         count(DISTINCT coalesce(customer_id, chr(0) || 'guest')) FILTER (early)::BIGINT AS buyers_before,
+         count(DISTINCT coalesce(customer_id, chr(0) || 'guest'))::BIGINT AS buyers_after,
+         coalesce(sum(quantity) FILTER (early), 0)::BIGINT AS units_before, sum(quantity)::BIGINT AS units_after,
+         count(*) FILTER (early)::BIGINT AS records_before, count(*)::BIGINT AS records_after
+  FROM recs WHERE quantity > 0 GROUP BY ALL
+)
+SELECT * FROM daily WHERE records_before < records_after
+"""
+
 FEED_LATE_RECORDS_SQL = f"""
 WITH recs AS (SELECT DISTINCT ON (seq) * FROM txn_feed)
 SELECT seq, transaction_id, product_id, invoice_ts, append_ts,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.operators import itemsets
 from tessera.operators import popularity as pop
 from tessera.session import read_table
-from tessera.sources.transactions import ALL_COUNTRIES, parse_export_lines, purchases
+from tessera.sources.transactions import ALL_COUNTRIES, calendar_date, parse_export_lines, purchases
 
 DEFAULT_TOP = 10
 
@@ -45,7 +45,7 @@ def pair_count(spark: SparkSession, folder: str, country: str = ALL_COUNTRIES) -
     )
     per_key = keyed.groupBy("p", "c", "k").agg(F.count(F.lit(1)).alias("n"))
     return per_key.agg(
-        F.sum("n").cast("long").alias("lines"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("lines"),
         F.count(F.when(F.col("k"), F.lit(1))).cast("long").alias("pairs"),
     )
 
@@ -55,6 +55,13 @@ def product_popularity(spark: SparkSession, folder: str, country: str = ALL_COUN
     return pop.product_popularity(buyer_product_pairs(spark, folder, country))
 
 
+def popularity_growth(spark: SparkSession, folder: str, country: str = ALL_COUNTRIES) -> DataFrame:
+    """New and returning buyers per month and product; purchases without a readable date are left out."""
+    bought = purchases(_lines(spark, folder), country)
+    dated = bought.withColumn("month", F.trunc(calendar_date(F.col("invoice_date")), "month")).where("month is not null")
+    return pop.popularity_growth(dated)
+
+
 def popularity_by_partition(
     spark: SparkSession, folder: str, partitions: int = 4, country: str = ALL_COUNTRIES
 ) -> DataFrame:
@@ -168,6 +175,28 @@ SELECT product_id, count(DISTINCT customer_id)::BIGINT AS popularity
 FROM purchases GROUP BY product_id
 """
 
+POPULARITY_GROWTH_SQL = f"""
+WITH {EXPORT_LINES_SQL},
+dated AS (
+  SELECT product_id, customer_id, date_trunc('month', coalesce(
+    TRY_CAST(nullif(regexp_extract(f[5], '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})( |$)', 1), '') AS DATE),
+    CAST(try_strptime(nullif(regexp_extract(f[5], '^([0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}})( |$)', 1), ''), '%m/%d/%Y') AS DATE)
+  ))::DATE AS month
+  FROM purchases
+),
+visits AS (
+  SELECT DISTINCT month, product_id, customer_id, min(month) OVER (PARTITION BY product_id, customer_id) AS first
+  FROM dated WHERE month IS NOT NULL
+),
+counts AS (
+  SELECT month, product_id, count(*)::BIGINT AS buyers, count(*) FILTER (month = first)::BIGINT AS new_buyers
+  FROM visits GROUP BY month, product_id
+)
+SELECT month, product_id, buyers, new_buyers, buyers - new_buyers AS returning_buyers,
+       sum(new_buyers) OVER (PARTITION BY product_id ORDER BY month)::BIGINT AS total_buyers
+FROM counts
+"""
+
 TOP_PRODUCTS_SQL = f"""
 WITH {EXPORT_LINES_SQL},
 popularity AS (

@@ -26,7 +26,7 @@ MAX_GRID_DIMS = 3
 
 
 def nearest_struct(coords, dim: int, centers: Centers) -> Column:
-    """``struct(distance, center_rank)`` of the nearest center; the lowest rank wins ties."""
+    """``struct(distance, center_rank)`` of the nearest center; the lowest rank wins ties. Without centers both are null."""
     terms = coordinate_terms(coords, dim)
     options = [
         F.struct(
@@ -36,14 +36,14 @@ def nearest_struct(coords, dim: int, centers: Centers) -> Column:
         for rank, c in centers
     ]
     if not options:
-        raise ValueError("at least one center is needed")
+        return F.struct(F.lit(None).cast("double").alias("distance"), F.lit(None).cast("int").alias("center_rank"))
     return options[0] if len(options) == 1 else F.least(*options)
 
 
 def min_distance(coords, dim: int, centers: Centers) -> Column:
-    """Distance to the nearest center (no rank)."""
+    """Distance to the nearest center (no rank), infinite without centers."""
     terms = coordinate_terms(coords, dim)
-    dists = [F.sqrt(squared_distance_to(terms, c)) for _, c in centers]
+    dists = [F.sqrt(squared_distance_to(terms, c)) for _, c in centers] or [F.lit(float("inf"))]
     return dists[0] if len(dists) == 1 else F.least(*dists)
 
 
@@ -78,7 +78,7 @@ def center_distances(points: DataFrame, dim: int, centers: Centers) -> DataFrame
 
 def uncovered(points: DataFrame, dim: int, centers: Centers, radius: float) -> DataFrame:
     """Points at distance >= radius from every center (coverage is strict), with that distance."""
-    d = min_distance("coords", dim, centers) if centers else F.lit(float("inf"))
+    d = min_distance("coords", dim, centers)
     return points.select("*", d.alias("distance")).where(F.col("distance") >= F.lit(float(radius)))
 
 

@@ -8,7 +8,7 @@ collapsed inside each task before anything moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ordering import top_rows, top_rows_per_group, with_position
@@ -69,3 +69,24 @@ def list_products(popularity: DataFrame) -> DataFrame:
     return with_position(popularity, [F.col("product_id").asc()]).select(
         "position", "product_id", "popularity"
     )
+
+
+def popularity_growth(purchases: DataFrame) -> DataFrame:
+    """Buyers per month and product, split into new and returning ones, with the total so far.
+
+    ``purchases`` has ``product_id, customer_id, month``. One aggregate per buyer and product gathers the months, at
+    most one entry a month, so repeated purchases are collapsed before anything else is counted.
+    """
+    months = purchases.groupBy("product_id", "customer_id").agg(F.collect_set("month").alias("months"))
+    visits = months.select("product_id", F.array_min("months").alias("first"), F.explode("months").alias("month"))
+    new = F.count_if(F.col("month") == F.col("first"))
+    counts = visits.groupBy("month", "product_id").agg(F.count(F.lit(1)).alias("buyers"), new.alias("new_buyers"))
+    so_far = Window.partitionBy("product_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counts.select(
+        "month",
+        "product_id",
+        "buyers",
+        "new_buyers",
+        (F.col("buyers") - F.col("new_buyers")).alias("returning_buyers"),
+        F.sum("new_buyers").over(so_far).alias("total_buyers"),
+    )

@@ -113,9 +113,8 @@ def second_moment_estimate(records: DataFrame, key: str, width: int = 4000, dept
         .agg(F.sum("_s").cast("double").alias("_c"))
     )
     per_row = cells.groupBy("_row").agg(F.sum(F.col("_c") * F.col("_c")).alias("_f2"))
-    return per_row.agg(
-        F.element_at(F.array_sort(F.collect_list("_f2")), F.lit(depth // 2 + 1)).alias("f2_estimate")
-    )
+    middle = F.get(F.array_sort(F.collect_list("_f2")), F.lit(depth // 2))
+    return per_row.agg(F.coalesce(middle, F.lit(0.0)).alias("f2_estimate"))
 
 
 def _misra_gries(counters: pd.Series, capacity: int) -> pd.Series:

@@ -82,6 +82,18 @@ def purchases(lines: DataFrame, country: str = ALL_COUNTRIES) -> DataFrame:
     return parsed.where((F.col("quantity") > 0) & country_filter(F.col("country"), country))
 
 
+def calendar_date(text: Column) -> Column:
+    """The date that a text starts with, as ``2025-03-14`` or ``3/14/2025``, or null.
+
+    The text ends there or goes on with a space, as before a time of day. Days that no calendar has give null.
+    """
+    dashed = F.regexp_extract(text, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( |$)", 1)
+    slashed = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})( |$)"
+    month, day, year = (F.regexp_extract(text, slashed, part) for part in (1, 2, 3))
+    rebuilt = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+    return F.when(dashed != "", dashed).otherwise(rebuilt).try_cast("date")
+
+
 def invalid_lines(lines: DataFrame) -> DataFrame:
     """Lines set aside, with file, line number and reason."""
     return parse_export_lines(lines).where(F.col("reason").isNotNull()).select(

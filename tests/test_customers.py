@@ -55,3 +55,21 @@ def test_segments_name_the_nearest_center_and_the_farthest_customers(spark, sf00
             assert (r.distance, r.segment) == min(gaps)
         far = sorted(rows, key=lambda r: (-r.distance, r.customer_id))[:4]
         assert {r.customer_id for r in rows if r.is_outlier} == {r.customer_id for r in far}
+
+
+def test_own_points_of_any_dimension(spark):
+    rows = [(i, [float(i % 7), float(i % 5), float(i // 50 * 40)]) for i in range(100, 200)]
+    odd_rows = [(3, None), (4, []), (5, [math.nan, 1.0, 1.0]), (201, [1.0, 2.0]), (202, [1.0, math.inf, 2.0]), rows[0], (203, [900.0, 0.0, 0.0])]
+    table = spark.createDataFrame(rows + odd_rows, "point_id long, coords array<double>")
+    found = clustering.clustered_points(table, k=2, z=1).collect()
+    coords = dict(rows) | {203: [900.0, 0.0, 0.0]}
+    assert sorted(r.id for r in found) == sorted(coords)
+    centers = {r.center_id for r in found}
+    assert all(math.isclose(r.distance, min(math.dist(coords[r.id], coords[c]) for c in centers)) for r in found)
+    assert len(centers) == 2 and {r.id for r in found if r.is_outlier} == {203}
+    assert {coords[r.center_id][2] for r in found if not r.is_outlier} == {80.0, 120.0}
+
+
+def test_own_points_without_any(spark):
+    table = spark.createDataFrame([(1, None), (2, [math.nan])], "point_id long, coords array<double>")
+    assert clustering.clustered_points(table, k=2, z=1).collect() == []

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import pytest
-from conftest import assert_same, duck
+from conftest import assert_same, duck, rows_of
 
 from tessera.catalog import feed
+from tessera.plans import daily_buyers
+from tessera.sources.feed import FEED_SCHEMA
 
 CASES = [
     (feed.feed_product_popularity, feed.FEED_PRODUCT_POPULARITY_SQL),
     (feed.feed_top_products, feed.FEED_TOP_PRODUCTS_SQL),
     (feed.daily_product_buyers, feed.DAILY_PRODUCT_BUYERS_SQL),
+    (feed.daily_buyers_correction, feed.DAILY_BUYERS_CORRECTION_SQL),
     (feed.feed_late_records, feed.FEED_LATE_RECORDS_SQL),
     (feed.product_frequency_moments, feed.PRODUCT_FREQUENCY_MOMENTS_SQL),
     (feed.combined_channel_popularity, feed.COMBINED_CHANNEL_POPULARITY_SQL),
@@ -106,3 +110,21 @@ def test_approx_distinct_buyers(spark, sf001):
     est = dict(feed.approx_distinct_buyers(spark, sf001).collect())
     assert set(est) == set(exact)
     assert sum(abs(est[p] - f) > 0.05 * f for p, f in exact.items()) <= max(1, 0.05 * len(exact))
+
+
+def test_correction_brings_the_published_table_up_to_date(spark, tmp_path):
+    # Made-up records: the late file holds a new one, one that the feed has with another value, and a return.
+    def records_of(*rows):
+        full = [(seq, None, "t", product, None, quantity, datetime.datetime(2025, 3, day), None, buyer, None) for seq, product, quantity, day, buyer in rows]
+        return spark.createDataFrame(full, FEED_SCHEMA)
+
+    first = records_of((1, "a", 2, 1, None), (2, "a", 1, 1, "x"), (3, "b", 1, 2, "x"))
+    late = records_of((9, "a", 5, 1, None), (9, "a", 5, 1, None), (3, "b", 7, 2, "x"), (8, "b", -1, 2, "y"), (7, "b", 1, 3, "y"))
+    table = str(tmp_path / "daily")
+    daily_buyers.publish_daily_buyers(first, table)
+    march = [datetime.date(2025, 3, day) for day in range(4)[1:]]
+    changed = daily_buyers.correct_daily_buyers(table, first, late)
+    assert rows_of(changed) == [(march[0], "a", 2, 2, 3, 8, 2, 3), (march[2], "b", 0, 1, 0, 1, 0, 1)]
+    assert daily_buyers.correct_daily_buyers(table, first, late).collect() == []
+    now = daily_buyers.published_daily_buyers(spark, table).drop("revision")
+    assert rows_of(now) == [(march[0], "a", 2, 8, 3), (march[1], "b", 1, 1, 1), (march[2], "b", 1, 1, 1)]

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 from conftest import assert_same
+from pyspark.sql import functions as F
 
 from tessera.catalog import retail
+from tessera.sources.transactions import calendar_date
 
 CASES = [
     (retail.buyer_product_pairs, retail.BUYER_PRODUCT_PAIRS_SQL),
     (retail.pair_count, retail.PAIR_COUNT_SQL),
     (retail.product_popularity, retail.PRODUCT_POPULARITY_SQL),
+    (retail.popularity_growth, retail.POPULARITY_GROWTH_SQL),
     (retail.top_products, retail.TOP_PRODUCTS_SQL),
     (retail.list_products, retail.LIST_PRODUCTS_SQL),
     (retail.popularity_by_country, retail.POPULARITY_BY_COUNTRY_SQL),
@@ -33,3 +38,21 @@ def test_partition_counts_add_up(spark, odd):
         rows = retail.popularity_by_partition(spark, odd, partitions).collect()
         assert {r.product_id: r.popularity for r in rows} == direct
         assert all(len(r.partial_counts) == partitions and sum(r.partial_counts) == r.popularity for r in rows)
+
+
+def test_dates_of_both_exporters(spark):
+    readable = {"2025-03-04 10:00": (3, 4), "2025-03-04": (3, 4), "3/4/2025 9:05": (3, 4), "03/04/2025": (3, 4), "12/31/2025 ": (12, 31)}
+    others = ["", " 2025-03-04", "2025-03-04T10:00", "2025-02-30", "13/1/2025", "2/29/2025", "2025-3-4", "3/4/25", "3-4-2025", "3/4/20255"]
+    texts = spark.createDataFrame([(t,) for t in [*readable, *others]], "text string")
+    found = dict(texts.select("text", calendar_date(F.col("text"))).collect())
+    assert found == {t: datetime.date(2025, *day) for t, day in readable.items()} | dict.fromkeys(others)
+
+
+def test_growth_tells_new_buyers_from_returning_ones(spark, odd):
+    rows = sorted(retail.popularity_growth(spark, odd, "France").collect())
+    total: dict[str, int] = {}
+    for r in rows:
+        total[r.product_id] = total.get(r.product_id, 0) + r.new_buyers
+        assert r.total_buyers == total[r.product_id] and r.buyers == r.new_buyers + r.returning_buyers
+    popularity = dict(retail.product_popularity(spark, odd, "France").collect())
+    assert total and all(total[product] <= popularity[product] for product in total)
