@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 
 from tessera.functions.vectors import array_squared_distance, coordinate_terms
 from tessera.operators import geometry as geo
+from tessera.operators.components import settled
 from tessera.operators.heaviest_ball import Grid, cell_sums, heaviest_ball
+from tessera.operators.ordering import top_rows_per_group
 
 # Rows fetched to find the first distinct points before switching to a distributed dedupe.
 _FIRST_FETCH_ROUNDS = 2
-# Most buckets a coreset may use; the per-bucket centers table is broadcast.
-MAX_BUCKETS = 100_000
 
 
 @dataclass
@@ -135,11 +135,6 @@ def farthest_first(points: DataFrame, dim: int, k: int, order_col: str = "id") -
 # ------------------------------------------------------------------ weighted coreset (round 1)
 
 
-def _bucket_centers_frame(spark: SparkSession, state: dict[int, list[tuple[int, int, tuple]]]) -> DataFrame:
-    rows = [(b, [list(c) for _, _, c in cs]) for b, cs in state.items()]
-    return spark.createDataFrame(rows, "bucket INT, _centers ARRAY<ARRAY<DOUBLE>>")
-
-
 def min_distance_to_array(coords: str, centers: str) -> Column:
     return F.aggregate(
         F.col(centers),
@@ -148,43 +143,40 @@ def min_distance_to_array(coords: str, centers: str) -> Column:
     )
 
 
-# Largest (buckets x centers x dimensions) scored with literal expressions instead of a
-# broadcast table of centers.
-MAX_LITERAL_COORDS = 128
-# Largest bucket (points x dimensions) summarized inside one task; larger buckets advance
-# step by step over the whole table instead.
+# Largest bucket (points x dimensions) summarized inside one task; larger buckets are traversed over many tasks.
 MAX_TASK_COORDS = 20_000_000
+# Farthest points of a large bucket from which its next centers are chosen in one pass.
+FARTHEST_AT_ONCE = 1024
+CORESET_SCHEMA = "bucket INT, center_rank INT, id BIGINT, coords ARRAY<DOUBLE>"
 
 
-def _bucket_traversal(dim: int, m: int):
-    """Farthest-first traversal and weights of one bucket, vectorized with NumPy.
+def _distances(pts: np.ndarray, center: np.ndarray) -> np.ndarray:
+    """Distances to one point, added left to right, so that comparisons match the Spark expressions exactly."""
+    total = np.zeros(len(pts))
+    for axis in range(pts.shape[1]):
+        apart = pts[:, axis] - center[axis]
+        total = total + apart * apart
+    return np.sqrt(total)
 
-    Points are taken in id order; distances add squared differences left to right and take
-    the square root, so every comparison matches the Spark expressions exactly.
-    """
+
+def _bucket_traversal(dim: int, m: int):
+    """Farthest-first traversal and weights of one bucket, with points taken in id order."""
 
     def run(pdf):
         pdf = pdf.sort_values("id", kind="stable")
         ids = pdf["id"].to_numpy()
         pts = np.array(pdf["coords"].tolist(), dtype="float64").reshape(len(ids), dim)
-
-        def dist(c):
-            total = np.zeros(len(ids))
-            for j in range(dim):
-                d = pts[:, j] - c[j]
-                total = total + d * d
-            return np.sqrt(total)
-
         chosen = [0]
-        near = dist(pts[0])
-        for _ in range(1, m):
+        near = _distances(pts, pts[0])
+        owner = np.zeros(len(ids), dtype="int64")
+        for rank in range(1, m):
             nxt = int(np.argmax(near))
             if near[nxt] == 0.0:
                 break
             chosen.append(nxt)
-            near = np.minimum(near, dist(pts[nxt]))
-        table = np.vstack([dist(pts[i]) for i in chosen])
-        owner = np.argmin(table, axis=0)
+            apart = _distances(pts, pts[nxt])
+            owner[apart < near] = rank
+            near = np.minimum(near, apart)
         weights = np.bincount(owner, minlength=len(chosen))
         return pd.DataFrame({
             "bucket": int(pdf["bucket"].iloc[0]),
@@ -197,113 +189,79 @@ def _bucket_traversal(dim: int, m: int):
     return run
 
 
-def _literal_bucket_distance(dim: int, state: dict[int, list[tuple[int, int, tuple]]]) -> Column:
-    expr = None
-    for b, cs in state.items():
-        d = geo.min_distance("coords", dim, [(rank, c) for rank, _, c in cs])
-        expr = F.when(F.col("bucket") == b, d) if expr is None else expr.when(F.col("bucket") == b, d)
-    return expr
+def _next_centers(dim: int, m: int):
+    """The next centers of one bucket, taken from its farthest points only.
+
+    All other points are at most as far as the last of them. So the traversal goes on as long as one of these points
+    is farther than that from all centers, and the farthest one is right in any case.
+    """
+
+    def run(pdf):
+        pdf = pdf.sort_values("id", kind="stable")
+        ids, near = pdf["id"].to_numpy(), pdf["near"].to_numpy()
+        pts = np.array(pdf["coords"].tolist(), dtype="float64").reshape(len(ids), dim)
+        first = int(pdf["centers"].iloc[0])
+        others = near.min() if len(ids) == FARTHEST_AT_ONCE else 0.0
+        chosen: list[int] = []
+        while first + len(chosen) < m and near.max() > (others if chosen else 0.0):
+            chosen.append(int(np.argmax(near)))
+            near = np.minimum(near, _distances(pts, pts[chosen[-1]]))
+        return pd.DataFrame({
+            "bucket": int(pdf["bucket"].iloc[0]),
+            "center_rank": np.arange(first, first + len(chosen), dtype="int32"),
+            "id": ids[chosen].astype("int64"),
+            "coords": [pts[i].tolist() for i in chosen],
+        })
+
+    return run
+
+
+def _large_coreset(pts: DataFrame, dim: int, m: int) -> DataFrame:
+    """Coreset of buckets of any size. Each point carries its nearest center, and every pass adds many centers."""
+    spark = pts.sparkSession
+    carried = pts.select("bucket", "id", "coords", F.struct(F.lit(float("inf")).alias("d"), F.lit(-1).alias("rank")).alias("near"))
+    centers = spark.createDataFrame([], CORESET_SCHEMA)
+    while True:
+        counts = centers.groupBy("bucket").agg(F.count("*").alias("centers"))
+        far = top_rows_per_group(
+            carried.where("near.d > 0").select("bucket", "id", "coords", F.col("near.d").alias("near")),
+            ["bucket"], [F.col("near").desc(), F.col("id").asc()], FARTHEST_AT_ONCE, name="_place",
+        ).drop("_place")
+        open_buckets = far.join(counts, "bucket", "left").fillna(0, ["centers"]).where(F.col("centers") < m)
+        found = settled(open_buckets.groupBy("bucket").applyInPandas(_next_centers(dim, m), CORESET_SCHEMA))
+        if not found.head(1):
+            break
+        centers = settled(centers.union(found))
+        fresh = found.groupBy("bucket").agg(F.collect_list(F.struct("center_rank", "coords")).alias("_fresh"))
+        nearest = F.aggregate(
+            F.coalesce("_fresh", F.array().cast("array<struct<center_rank:int,coords:array<double>>>")),
+            F.col("near"),
+            lambda best, c: F.least(best, F.struct(F.sqrt(array_squared_distance("coords", c["coords"])).alias("d"), c["center_rank"].alias("rank"))),
+        )
+        carried = settled(carried.join(fresh, "bucket", "left").select("bucket", "id", "coords", nearest.alias("near")))
+    served = carried.groupBy("bucket", F.col("near.rank").alias("center_rank")).agg(F.count("*").alias("weight"))
+    return centers.join(served, ["bucket", "center_rank"], "left").fillna(0, ["weight"]).select(*centers.columns, "weight")
 
 
 def weighted_coreset(points: DataFrame, dim: int, k: int, z: int, buckets: int) -> DataFrame:
     """Round one of distributed k-center with outliers.
 
-    ``bucket = id mod L``. Inside every bucket, k+z+1 farthest-first centers are chosen (fewer
-    if the bucket runs out of distinct points), all buckets advancing together: each step is
-    one pass over the persisted points joined with a broadcast table of the centers chosen so
-    far (one row per bucket), ending in a per-bucket argmax. A center's weight is the number of
-    the bucket's points nearest to it (earlier rank on ties).
-
-    When every bucket is small enough for one task (checked from the bucket sizes), each
-    bucket is summarized by one grouped NumPy function instead, in a single pass.
+    ``bucket = id mod L``. Inside every bucket, k+z+1 farthest-first centers are chosen (fewer if the bucket runs out
+    of distinct points). A center's weight is the number of the bucket's points nearest to it (earlier rank on ties).
+    A bucket that fits one task is summarized there in a single pass; if one doesn't, all are traversed together, each
+    spread over many tasks. The coreset stays on the executors.
 
     Returns ``bucket, center_rank, id, coords, weight``.
     """
     if k < 1 or z < 0 or buckets < 1:
         raise ValueError("need k >= 1, z >= 0, L >= 1")
-    if buckets > MAX_BUCKETS:
-        raise ValueError(f"at most {MAX_BUCKETS} buckets")
-    spark = points.sparkSession
     m = k + z + 1
-    pts = points.select(
-        "id", "coords", F.pmod(F.col("id"), F.lit(buckets)).cast("int").alias("bucket")
-    ).persist()
+    pts = points.select("id", "coords", F.pmod(F.col("id"), F.lit(buckets)).cast("int").alias("bucket")).persist()
     try:
         largest = pts.groupBy("bucket").count().agg(F.max("count")).collect()[0][0] or 0
-        if largest * dim <= MAX_TASK_COORDS:
-            summary = pts.groupBy("bucket").applyInPandas(
-                _bucket_traversal(dim, m),
-                "bucket INT, center_rank INT, id BIGINT, coords ARRAY<DOUBLE>, weight BIGINT",
-            )
-            rows = summary.collect()
-            return spark.createDataFrame(sorted(rows, key=lambda r: (r["bucket"], r["center_rank"])), summary.schema)
-        firsts = pts.groupBy("bucket").agg(F.min(F.struct("id", "coords")).alias("_f")).collect()
-        state: dict[int, list[tuple[int, int, tuple]]] = {
-            int(r["bucket"]): [(0, int(r["_f"]["id"]), _key(r["_f"]["coords"]))] for r in firsts
-        }
-        active = set(state)
-        for rank in range(1, m):
-            if not active:
-                break
-            live = {b: state[b] for b in active}
-            if len(live) * rank * dim <= MAX_LITERAL_COORDS:
-                scored = pts.where(F.col("bucket").isin(list(live))).select(
-                    "bucket", "id", "coords", _literal_bucket_distance(dim, live).alias("_d")
-                )
-            else:
-                table = _bucket_centers_frame(spark, live)
-                scored = pts.join(F.broadcast(table), "bucket").select(
-                    "bucket", "id", "coords", min_distance_to_array("coords", "_centers").alias("_d")
-                )
-            best = scored.groupBy("bucket").agg(
-                F.max(F.struct(F.col("_d"), (-F.col("id")).alias("_neg"), F.col("coords"))).alias("_b")
-            ).collect()
-            for r in best:
-                b = int(r["bucket"])
-                if r["_b"]["_d"] == 0.0:
-                    active.discard(b)
-                    continue
-                state[b].append((rank, -int(r["_b"]["_neg"]), _key(r["_b"]["coords"])))
-        if sum(len(cs) for cs in state.values()) * dim <= MAX_LITERAL_COORDS:
-            rank_expr = None
-            for b, cs in state.items():
-                near = geo.nearest_struct("coords", dim, [(rank, c) for rank, _, c in cs])["center_rank"]
-                rank_expr = (F.when(F.col("bucket") == b, near) if rank_expr is None
-                             else rank_expr.when(F.col("bucket") == b, near))
-            assigned = pts.select("bucket", rank_expr.alias("center_rank"))
-        else:
-            rows = [(b, [(rank, list(c)) for rank, _, c in cs]) for b, cs in state.items()]
-            table = spark.createDataFrame(
-                rows, "bucket INT, _centers ARRAY<STRUCT<rank: INT, coords: ARRAY<DOUBLE>>>"
-            )
-            nearest = F.aggregate(
-                F.col("_centers"),
-                F.struct(F.lit(float("inf")).alias("d"), F.lit(-1).alias("rank")),
-                lambda acc, c: F.least(
-                    acc,
-                    F.struct(
-                        F.sqrt(array_squared_distance(F.col("coords"), c["coords"])).alias("d"),
-                        c["rank"].alias("rank"),
-                    ),
-                ),
-            )
-            assigned = pts.join(F.broadcast(table), "bucket").select(
-                "bucket", nearest["rank"].alias("center_rank")
-            )
-        served = (
-            assigned.groupBy("bucket", "center_rank")
-            .agg(F.count(F.lit(1)).alias("weight"))
-            .collect()
-        )
-        weight = {(int(r["bucket"]), int(r["center_rank"])): int(r["weight"]) for r in served}
-        return spark.createDataFrame(
-            [
-                (b, rank, pid, list(c), weight.get((b, rank), 0))
-                for b in sorted(state)
-                for rank, pid, c in state[b]
-            ],
-            "bucket INT, center_rank INT, id BIGINT, coords ARRAY<DOUBLE>, weight BIGINT",
-        )
+        if largest * dim > MAX_TASK_COORDS:
+            return settled(_large_coreset(pts, dim, m))
+        return settled(pts.groupBy("bucket").applyInPandas(_bucket_traversal(dim, m), f"{CORESET_SCHEMA}, weight BIGINT"))
     finally:
         pts.unpersist()
 
@@ -404,9 +362,9 @@ def _local_search(dim: int, k: int, z: float, alpha: float):
             taken.append(i)
             if len(taken) == m:
                 break
-        out = {"ords": [], "ids": [], "initial_radius": 0.0, "final_radius": 0.0, "guesses": 0}
+        out = {"ords": [], "ids": [], "coords": [], "initial_radius": 0.0, "final_radius": 0.0, "guesses": 0}
         if len(taken) == 1:
-            out.update(ords=[int(ords[0])], ids=[int(ids[0])], guesses=1)
+            out.update(ords=[int(ords[0])], ids=[int(ids[0])], coords=[pts[0].tolist()], guesses=1)
         elif len(taken) >= 2:
             r0 = half_min_distance([tuple(pts[i]) for i in taken])
             r, guesses = r0, 0
@@ -426,7 +384,7 @@ def _local_search(dim: int, k: int, z: float, alpha: float):
                     uncovered[c] = False
                 if w[uncovered].sum() <= z:
                     out.update(ords=[int(ords[c]) for c in centers], ids=[int(ids[c]) for c in centers],
-                               initial_radius=r0, final_radius=r, guesses=guesses)
+                               coords=[pts[c].tolist() for c in centers], initial_radius=r0, final_radius=r, guesses=guesses)
                     break
                 r *= 2.0
         return pd.DataFrame([out])
@@ -434,16 +392,16 @@ def _local_search(dim: int, k: int, z: float, alpha: float):
     return run
 
 
-def local_search(points: DataFrame, dim: int, k: int, z: float, alpha: float, coords_of: dict) -> SearchResult:
+def local_search(points: DataFrame, dim: int, k: int, z: float, alpha: float) -> SearchResult:
     """Run the greedy search in one task on a small point set (``ord, id, coords, weight``)."""
     found = points.groupBy(F.lit(0).alias("_all")).applyInPandas(
         _local_search(dim, k, z, alpha),
-        "ords ARRAY<BIGINT>, ids ARRAY<BIGINT>, initial_radius DOUBLE, final_radius DOUBLE, guesses INT",
+        "ords ARRAY<BIGINT>, ids ARRAY<BIGINT>, coords ARRAY<ARRAY<DOUBLE>>, initial_radius DOUBLE, final_radius DOUBLE, guesses INT",
     ).collect()
     if not found:
         return SearchResult()
     row = found[0]
-    centers = [(int(o), int(i), coords_of[int(o)]) for o, i in zip(row["ords"], row["ids"], strict=True)]
+    centers = [(int(o), int(i), _key(c)) for o, i, c in zip(row["ords"], row["ids"], row["coords"], strict=True)]
     return SearchResult(centers, float(row["initial_radius"]), float(row["final_radius"]), int(row["guesses"]))
 
 
@@ -482,8 +440,7 @@ def solve_coreset(coreset: DataFrame, dim: int, k: int, z: int, buckets: int, al
     """Round two: greedy covering on the weighted coreset in (bucket, center_rank) order."""
     weighted = coreset_points(coreset, k, z)
     if buckets * (k + z + 1) <= MAX_LOCAL_POINTS:
-        coords_of = {int(r["ord"]): _key(r["coords"]) for r in weighted.select("ord", "coords").collect()}
-        return local_search(weighted, dim, k, z, alpha, coords_of)
+        return local_search(weighted, dim, k, z, alpha)
     return greedy_cover(weighted, dim, k, z, alpha)
 
 

@@ -43,8 +43,7 @@ def test_search(spark, case, route):
     if route == "distributed":
         result = kc.greedy_cover(df, 2, k, z, alpha)
     else:
-        coords = {i: tuple(float(x) for x in p) for i, p in enumerate(pts)}
-        result = kc.local_search(df, 2, k, z, alpha, coords)
+        result = kc.local_search(df, 2, k, z, alpha)
     assert [pid for _, pid, _ in result.centers] == ids
     assert (result.initial_radius, result.final_radius, result.guesses) == (r0, r1, guesses)
     score = geo.kcenter_objective(df, 2, kc.center_list(result), z).collect()[0]
@@ -69,19 +68,17 @@ def test_coreset_and_two_rounds(spark):
     assert result.guesses == 1
 
 
-def test_coreset_routes_agree(spark, sf001):
-    from tessera.catalog.clustering import _points
-
-    pts = _points(spark, sf001, "geo2").select("id", "coords").persist()
-    in_task = sorted(tuple(r) for r in kc.weighted_coreset(pts, 2, 3, 2, 3).select("bucket", "center_rank", "id", "weight").collect())
-    saved = kc.MAX_TASK_COORDS
-    kc.MAX_TASK_COORDS = 0
-    try:
-        stepwise = sorted(tuple(r) for r in kc.weighted_coreset(pts, 2, 3, 2, 3).select("bucket", "center_rank", "id", "weight").collect())
-    finally:
-        kc.MAX_TASK_COORDS = saved
-    assert in_task == stepwise
-    assert sum(r[3] for r in in_task) == pts.count()
+@pytest.mark.parametrize("at_once", [1, 40, 1024])
+def test_coreset_routes_agree(spark, odd, monkeypatch, at_once):
+    pts = clustering._points(spark, odd, "geo2").select("id", "coords").persist()
+    # Whole coordinates make many distances equal, and a bucket of its own has one spot only.
+    pts = pts.withColumn("coords", F.when(F.col("id") % 3 == 0, F.array(F.lit(1.0), F.lit(1.0))).otherwise(F.transform("coords", lambda x: F.round(x / 400))))
+    in_task = sorted(map(tuple, kc.weighted_coreset(pts, 2, 3, 5, 3).collect()))
+    monkeypatch.setattr(kc, "MAX_TASK_COORDS", 0)
+    monkeypatch.setattr(kc, "FARTHEST_AT_ONCE", at_once)
+    spread = sorted(map(tuple, kc.weighted_coreset(pts, 2, 3, 5, 3).collect()))
+    assert in_task == spread
+    assert len(in_task) == 1 + 9 + 9 and sum(r[4] for r in in_task) == pts.count()
 
 
 def test_farthest_first_gaps_do_not_grow(spark, sf001):
