@@ -1,4 +1,4 @@
-"""Connected components of a large graph, by rounds of joins over its edges."""
+"""Edges between nodes that share keys, for the search of connected components."""
 
 from __future__ import annotations
 
@@ -7,13 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.text_bytes import mixed
-from tessera.session import scratch_path, shared_root
-
-
-def settled(frame: DataFrame) -> DataFrame:
-    """The frame's rows written to the shared checkpoint folder and read from there."""
-    shared_root(frame.sparkSession)
-    return frame.checkpoint()
+from tessera.session import scratch_path
 
 
 def written(frame: DataFrame, name: str) -> DataFrame:
@@ -46,26 +40,3 @@ def shared_key_edges(entries: DataFrame) -> DataFrame:
     """``a, b`` that tie all nodes with a common key in ``entries (key, node)`` to the smallest of them."""
     by_key = Window.partitionBy("key").orderBy("node")
     return entries.withColumn("a", F.first("node").over(by_key)).where("a < node").select("a", F.col("node").alias("b"))
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, component`` of every node of ``edges (a, b)``; a component is named by its smallest node.
-
-    Each round links every node to its smallest neighbour, first from the larger neighbours' side, then
-    from the smaller ones', until the edges are stars around the smallest nodes. The number of rounds grows
-    with the logarithm of the longest path. Edges with a null end and loops are ignored.
-    """
-    edges = settled(edges.where("a != b").select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).distinct())
-    print_of = lambda frame: frame.agg(F.count("*"), F.bit_xor(F.xxhash64("low", "high"))).first()
-    seen = print_of(edges)
-    while seen[0]:
-        both = edges.select(F.col("low").alias("node"), F.col("high").alias("other")).union(edges.select("high", "low"))
-        least = both.groupBy("node").agg(F.min("other").alias("least"))
-        large = both.join(least, "node").where("other > node").select(F.least("node", "least").alias("low"), F.col("other").alias("high")).distinct()
-        least = large.groupBy("high").agg(F.min("low").alias("least"))
-        small = large.join(least, "high").select(F.col("least").alias("low"), F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low")).alias("high"))
-        edges = settled(small.union(least.select("least", "high")).where("low != high").distinct())
-        last, seen = seen, print_of(edges)
-        if seen == last:
-            break
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).union(edges.select("low", "low").distinct())

@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components, merged_entries, settled, shared_key_edges
+from tessera.llm.components import merged_entries, shared_key_edges
 from tessera.llm.set_join import Threshold, document_sets, linked_components
 from tessera.llm.text_bytes import bytes_of, mixed, shingles, span_hashes, text_blocks, word_spans
+from tessera.operators.components import connected_components, settled
 from tessera.session import read_table
 
 #: Two sets at a similarity of 0.85 share no band once in four million pairs.

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components, settled, shared_key_edges, written
+from tessera.llm.components import shared_key_edges, written
 from tessera.llm.text_bytes import folded_shingle_sets, mixed, text_blocks
+from tessera.operators.components import connected_components, settled
 from tessera.session import read_table
 
 SCHEMES = 8
