@@ -1,6 +1,6 @@
-"""The point whose ball holds most weight, found by bounds from a grid of summed weights.
+"""The point whose ball holds most weight, found by bounds from summed weights of grid cells or leaves.
 
-A fixed number of grid cells is summed in one pass. The sums around a cell bound the ball of every point in it from
+A bounded number of cells is summed in one pass. The sums around a cell bound the ball of every point in it from
 above and below. Where both agree, the weight is known; other points are weighed exactly, in batches from the highest
 bound down, until no bound reaches the best weight found. No table of pairs is built.
 """
@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import coordinate_terms
+from tessera.operators.leaves import Leaves, coordinates
 
 #: Cells along each axis, by the number of axes that the grid uses; further coordinates are not cut.
 CELLS_PER_AXIS = {1: 1 << 16, 2: 1024, 3: 96}
 #: Cells that fit into a ball's radius, unless the grid would get too large.
 CELLS_PER_RADIUS = 64
-CANDIDATES_AT_ONCE = 8192
+#: Candidates weighed in the first pass and in any later one; the first ones often leave few others.
+FIRST_CANDIDATES, CANDIDATES_AT_ONCE = 2048, 32768
+POINTS_AT_ONCE = 256
 
 
 @dataclass
@@ -41,6 +44,10 @@ class Grid:
         width = max(radius / CELLS_PER_RADIUS, extent / (CELLS_PER_AXIS[axes] - 1), 1e-300)
         return Grid(tuple(low[:axes]), width, int(extent / width) + 1)
 
+    @property
+    def cells(self) -> int:
+        return self.side ** len(self.low)
+
     def cell(self, coords: str = "coords"):
         """Number of the point's cell, as a column."""
         number = F.lit(0).cast("long")
@@ -72,20 +79,52 @@ class Grid:
         return least.ravel(), most.ravel()
 
 
+def _boxes(points: np.ndarray) -> tuple[list[slice], np.ndarray, np.ndarray]:
+    """Runs of the points with their lowest and highest coordinates."""
+    first = np.arange(0, len(points), POINTS_AT_ONCE)
+    return [slice(i, i + POINTS_AT_ONCE) for i in first], np.minimum.reduceat(points, first), np.maximum.reduceat(points, first)
+
+
+def _inside(some: np.ndarray, others: np.ndarray, radius: float) -> np.ndarray:
+    """Which points lie within the radius of each other. Products of matrices decide, and exact distances where these come close."""
+    middle = others.mean(0)
+    a, b = some - middle, others - middle
+    squares_a, squares_b = (a * a).sum(1), (b * b).sum(1)
+    squares = np.column_stack([-2 * a, squares_a, np.ones(len(a))]) @ np.column_stack([b, np.ones(len(b)), squares_b]).T
+    unsure = 1e-12 * (squares_a.max() + squares_b.max() + radius * radius + np.abs(middle).max() * radius)
+    inside = squares <= radius * radius - unsure
+    if np.count_nonzero(squares <= radius * radius + unsure) != np.count_nonzero(inside):
+        i, j = np.nonzero((squares <= radius * radius + unsure) & ~inside)
+        exact = np.zeros(len(i))
+        for axis in range(some.shape[1]):
+            apart = some[i, axis] - others[j, axis]
+            exact += apart * apart
+        inside[i, j] = np.sqrt(exact) <= radius
+    return inside
+
+
 def _weighed(points: DataFrame, candidates: np.ndarray, radius: float) -> np.ndarray:
-    """Total weight of the points within the radius of each candidate; points stay where they are."""
+    """Total weight of the points within the radius of each candidate; points stay where they are.
+
+    Runs of points that lie wholly inside or outside the balls of a run of candidates are not compared one by one.
+    """
+    slack = 1e-9 * radius
 
     def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(candidates))
+        runs, least, most = _boxes(candidates)
         for batch in batches:
-            for first in range(0, len(batch), 256):
-                part = batch.slice(first, 256)
-                coords = part.column("coords").flatten().to_numpy(zero_copy_only=False).reshape(len(part), -1)
-                squares = np.zeros((len(candidates), len(part)))
-                for axis in range(coords.shape[1]):
-                    apart = candidates[:, axis, None] - coords[None, :, axis]
-                    squares += apart * apart
-                total += (np.sqrt(squares) <= radius) @ part.column("weight").to_numpy().astype(float)
+            if not len(batch):
+                continue
+            coords, weights = coordinates(batch), batch.column("weight").to_numpy().astype(float)
+            for part, low, high in zip(*_boxes(coords), strict=True):
+                nearest = np.sqrt((np.maximum(np.maximum(low - most, least - high), 0) ** 2).sum(1))
+                farthest = np.sqrt((np.maximum(high - least, most - low) ** 2).sum(1))
+                for i in np.flatnonzero(nearest <= radius + slack):
+                    if farthest[i] <= radius - slack:
+                        total[runs[i]] += weights[part].sum()
+                    else:
+                        total[runs[i]] += _inside(candidates[runs[i]], coords[part], radius) @ weights[part]
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(candidates))), pa.array(total)], ["candidate", "weight"])
 
     rows = points.select("coords", "weight").mapInArrow(sums, "candidate long, weight double").groupBy("candidate").agg(F.sum("weight")).collect()
@@ -95,23 +134,23 @@ def _weighed(points: DataFrame, candidates: np.ndarray, radius: float) -> np.nda
     return found
 
 
-def cell_sums(points: DataFrame, grid: Grid) -> tuple[list[Row], np.ndarray]:
+def cell_sums(points: DataFrame, grid: Grid | Leaves) -> tuple[list[Row], np.ndarray]:
     """``cell, weight, first`` of each cell with points, and the weights of all cells; ``first`` is its earliest point."""
     earliest = F.min(F.struct("ord", "id", "coords"))
     cells = points.groupBy(grid.cell().alias("cell")).agg(F.sum("weight").alias("weight"), earliest.alias("first")).collect()
-    weights = np.zeros(grid.side ** len(grid.low))
+    weights = np.zeros(grid.cells)
     for row in cells:
         weights[row["cell"]] = row["weight"]
     return cells, weights
 
 
-def heaviest_ball(points: DataFrame, grid: Grid, sums: tuple[list[Row], np.ndarray], radius: float, dim: int) -> tuple[int, int, tuple[float, ...]]:
+def heaviest_ball(points: DataFrame, grid: Grid | Leaves, sums: tuple[list[Row], np.ndarray], radius: float, dim: int) -> tuple[int, int, tuple[float, ...]]:
     """The ``(ord, id, coords)`` among ``points (ord, id, coords, weight)`` whose ball holds most of their weight.
 
     The earliest point wins ties. ``sums`` are the points' own sums by cell; there must be a point.
     """
     cells, weights = sums
-    least, most = grid.bounds(weights, radius, dim == len(grid.low))
+    least, most = grid.bounds(weights, radius, isinstance(grid, Leaves) or dim == len(grid.low))
     known = [row for row in cells if least[row["cell"]] == most[row["cell"]]]
     best = max(((least[row["cell"]], -row["first"]["ord"], row["first"]) for row in known), default=(-1.0, 0, None), key=lambda b: b[:2])
     floor = max(least[row["cell"]] for row in cells)
@@ -123,21 +162,26 @@ def heaviest_ball(points: DataFrame, grid: Grid, sums: tuple[list[Row], np.ndarr
     def bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bound = pa.array(open_cells[batch.column("cell").to_numpy()])
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], bound], [*batch.schema.names[1:], "bound"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, bound], [*batch.schema.names, "bound"])
 
-    reach = points.select(grid.cell().alias("cell"), "ord", "id", "coords").mapInArrow(bounded, "ord long, id long, coords array<double>, bound double")
-    last = None
+    reach = points.select(grid.cell().alias("cell"), "ord", "id", "coords").mapInArrow(bounded, "cell long, ord long, id long, coords array<double>, bound double")
+    last, at_once = None, FIRST_CANDIDATES
     while open_cells.max() >= max(floor, best[0]):
         due = reach.where(F.col("bound") >= max(floor, best[0]))
+        if best[2] is not None:
+            # a ball that weighs the same only wins from an earlier point
+            due = due.where((F.col("bound") > best[0]) | (F.col("ord") < best[2]["ord"]))
         if last is not None:
             due = due.where((F.col("bound") < last["bound"]) | ((F.col("bound") == last["bound"]) & (F.col("ord") > last["ord"])))
-        rows = due.orderBy(F.desc("bound"), "ord").limit(CANDIDATES_AT_ONCE).collect()
+        rows = due.orderBy(F.desc("bound"), "ord").limit(at_once).collect()
         if not rows:
             break
+        last, more = rows[-1], len(rows) == at_once
+        rows.sort(key=lambda row: row["cell"])
         exact = _weighed(points, np.array([row["coords"] for row in rows]), radius)
         best = max(best, *((weight, -row["ord"], row) for weight, row in zip(exact.tolist(), rows, strict=True)), key=lambda b: b[:2])
-        last = rows[-1]
-        if len(rows) < CANDIDATES_AT_ONCE:
+        if not more:
             break
+        at_once = CANDIDATES_AT_ONCE
     first = best[2]
     return (int(first["ord"]), int(first["id"]), tuple(float(x) + 0.0 for x in first["coords"]))

@@ -21,10 +21,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.vectors import array_squared_distance, coordinate_terms
+from tessera.functions.vectors import array_squared_distance
 from tessera.operators import geometry as geo
 from tessera.operators.components import settled
-from tessera.operators.heaviest_ball import Grid, cell_sums, heaviest_ball
+from tessera.operators.heaviest_ball import cell_sums, heaviest_ball
+from tessera.operators.leaves import Leaves, with_leaves
 from tessera.operators.ordering import top_rows_per_group
 
 # Rows fetched to find the first distinct points before switching to a distributed dedupe.
@@ -283,11 +284,12 @@ def greedy_cover(
 
     ``points`` has ``order_col, id, coords, weight``. For each guess r, every center is the point
     whose ball of radius (1+2 alpha) r holds most uncovered weight (earliest point on ties). Sums
-    over grid cells bound the balls, and only points that can win are weighed exactly.
+    over the leaves of a tree bound the balls, and only points that can win are weighed exactly.
     """
     if k < 1 or z < 0 or alpha < 0:
         raise ValueError("need k >= 1, z >= 0, alpha >= 0")
     pts = points.select(F.col(order_col).alias("ord"), "id", "coords", "weight").persist()
+    placed = None
     try:
         taken = first_distinct_points(pts, k + int(math.floor(z)) + 1, order_col="ord")
         if not taken:
@@ -296,9 +298,10 @@ def greedy_cover(
             first = pts.orderBy("ord").limit(1).collect()[0]
             return SearchResult([(int(first["ord"]), int(first["id"]), _key(first["coords"]))], 0.0, 0.0, 1)
         r0 = half_min_distance([c for _, c in taken])
-        terms = coordinate_terms("coords", min(dim, geo.MAX_GRID_DIMS))
-        box = pts.agg(*(F.min(t) for t in terms), *(F.max(t) for t in terms)).collect()[0]
-        low, high = box[: len(terms)], box[len(terms) :]
+        # points that lie near each other come one after the other, so that most of them are weighed together
+        placed = with_leaves(pts, "ord").repartitionByRange("leaf").sortWithinPartitions("leaf").persist()
+        leaves = Leaves.of(placed, dim)
+        whole = cell_sums(placed, leaves)
         r = r0
         guesses = 0
         while True:
@@ -306,25 +309,26 @@ def greedy_cover(
             if r == 0.0 or math.isinf(r):
                 raise ArithmeticError("radius search reached 0 or infinity before covering the points")
             ball, cover = (1 + 2 * alpha) * r, (3 + 4 * alpha) * r
-            grid = Grid.over(low, high, ball)
             centers: list[tuple[int, int, tuple]] = []
             while True:
-                left = pts.where(_uncovered_expr("coords", dim, centers, cover))
+                left = placed.where(_uncovered_expr("coords", dim, centers, cover))
                 if len(centers) == k:
                     uncovered_weight = left.agg(F.sum("weight")).collect()[0][0] or 0
                     break
-                sums = cell_sums(left, grid)
+                sums = cell_sums(left, leaves) if centers else whole
                 uncovered_weight = sums[1].sum()
-                coverable = (k - len(centers)) * grid.bounds(sums[1], cover, False)[1].max()
+                coverable = (k - len(centers)) * leaves.bounds(sums[1], cover)[1].max()
                 if uncovered_weight <= 0 or uncovered_weight - coverable > z:
                     # nothing is left, or the remaining centers cannot take in enough for certain
                     break
-                centers.append(heaviest_ball(left, grid, sums, ball, dim))
+                centers.append(heaviest_ball(left, leaves, sums, ball, dim))
             if uncovered_weight <= z:
                 return SearchResult(centers, r0, r, guesses)
             r *= 2.0
     finally:
         pts.unpersist()
+        if placed is not None:
+            placed.unpersist()
 
 
 # Largest weighted point set searched inside one task (a pairwise distance matrix of this

@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tessera.operators import heaviest_ball as heaviest_ball_module
 from tessera.operators.heaviest_ball import Grid, cell_sums, heaviest_ball
+from tessera.operators.leaves import Leaves, with_leaves
 
 
 @pytest.mark.parametrize(("dim", "radius"), [(1, 0.3), (2, 0.05), (2, 1.0), (2, 30.0), (3, 0.8), (5, 2.0)])
@@ -26,3 +28,23 @@ def test_heaviest_ball_equals_all_pairs(spark, dim, radius):
     assert sums[1].sum() == weights.sum()
     assert heaviest_ball(table, grid, sums, radius, dim) == (order[best], 7000 + best, tuple(points[best]))
     assert grid.bounds(sums[1], radius, False)[1].max() >= balls.max()
+
+
+def test_balls_around_whole_clusters_need_no_weighing(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    points = np.concatenate([rng.normal(size=(300, 8)), rng.normal(1000, 1, size=(400, 8))])
+    table = with_leaves(spark.createDataFrame([(i, i, p.tolist(), 1) for i, p in enumerate(points)], "ord long, id long, coords array<double>, weight long"), "ord").persist()
+    monkeypatch.setattr(heaviest_ball_module, "_weighed", None)
+    leaves = Leaves.of(table, 8)
+    assert heaviest_ball(table, leaves, cell_sums(table, leaves), 100.0, 8)[0] == 300
+
+
+@pytest.mark.parametrize("radius", [0.5, 2.5, 8.0])
+def test_leaves_find_the_heaviest_ball_in_all_dimensions(spark, radius):
+    rng = np.random.default_rng(2)
+    points = np.concatenate([rng.normal(size=(900, 6)), rng.normal(4, 0.3, size=(900, 6)), np.ones((300, 6)), rng.normal(0, 500, size=(20, 6))])
+    balls = (np.sqrt(((points[:, None] - points[None]) ** 2).sum(2)) <= radius).sum(1)
+    rows = [(i, i, p.tolist(), 1) for i, p in enumerate(points)]
+    table = with_leaves(spark.createDataFrame(rows, "ord long, id long, coords array<double>, weight long"), "ord").persist()
+    leaves = Leaves.of(table, 6)
+    assert heaviest_ball(table, leaves, cell_sums(table, leaves), radius, 6)[0] == balls.argmax()
