@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.vectors import coordinate_terms, squared_distance_to
 from tessera.operators import geometry as geo
+from tessera.operators.leaves import close_pair_distance
 from tessera.operators.ordering import top_rows
 from tessera.session import read_table
 from tessera.sources.points import DATASET_DIMENSIONS, clean_points, dimension_of, load_centers
@@ -167,9 +168,10 @@ def heaviest_ball_of(spark, folder, dataset: str, radius: float) -> DataFrame:
 def closest_pair_of(spark, folder, dataset: str) -> DataFrame:
     """The two nearest clean points with different coordinates.
 
-    A radius guess from the bounding box is tried first; while no pair of distinct points
-    lies within it the radius doubles. Each try is one grid join, and the first try that
-    finds a pair holds the exact answer, since closer pairs always fall inside it.
+    Neighbours in a tree's leaves give a small distance that two points have, and one grid join
+    within it finds the closest pair. If no neighbours differ, a radius guess from the bounding box
+    is tried, and the radius doubles while no pair of distinct points lies within it. The first try
+    that finds a pair holds the exact answer, since closer pairs always fall inside it.
     """
     dim = dimension_of(dataset)
     pts = _points(spark, folder, dataset).select("id", "coords").persist()
@@ -190,7 +192,7 @@ def closest_pair_of(spark, folder, dataset: str) -> DataFrame:
         if diameter == 0.0:
             return empty
         volume_side = max(diameter / max(n, 1) ** (1.0 / dim), diameter * 1e-9)
-        radius = volume_side
+        radius = close_pair_distance(pts) or volume_side
         while True:
             pairs = geo.radius_join(pts, pts, dim, radius, span=span).where(
                 (F.col("left_id") < F.col("right_id")) & (F.col("distance") > 0.0)

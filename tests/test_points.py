@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from conftest import assert_same
 
 from tessera.catalog import points
+from tessera.operators import geometry as geo
 
 CASES = [
     (points.nearest_center, points.NEAREST_CENTER_SQL),
@@ -33,3 +35,16 @@ CASES = [
 def test_matches_sql(spark, sf001, odd, query, sql):
     for folder in (sf001, odd):
         assert_same(query(spark, folder), folder, sql)
+
+
+def test_closest_pair_joins_within_a_short_distance(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(3)
+    coords = np.concatenate([rng.normal(size=(3000, 8)), rng.normal(0, 1e5, size=(5, 8))])
+    coords[2000] = coords[7] + 1e-4
+    rows = [("feat8", i, p.tolist(), 1) for i, p in enumerate(coords)]
+    spark.createDataFrame(rows, "dataset string, point_id long, coords array<double>, weight long").write.parquet(str(tmp_path / "point_vectors.parquet"))
+    tried, join = [], geo.radius_join
+    monkeypatch.setattr(geo, "radius_join", lambda left, right, dim, radius, **more: tried.append(radius) or join(left, right, dim, radius, **more))
+    found = points.closest_pair_of(spark, str(tmp_path), "feat8").collect()
+    assert [(r.left_id, r.right_id) for r in found] == [(7, 2000)]
+    assert len(tried) == 1 and tried[0] < 3
