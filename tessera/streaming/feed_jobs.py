@@ -122,15 +122,16 @@ def running_popularity(stream: DataFrame, target: str, checkpoint: str) -> None:
 
 
 def hourly_popularity(stream: DataFrame, target: str, checkpoint: str, lateness: str = "1 hour") -> None:
-    """Approximate distinct buyers per product per event-time hour, with a watermark on
+    """Distinct buyers per product per event-time hour, with a watermark on
     ``invoice_ts``: records later than ``lateness`` behind the newest sale are dropped, and an
-    hour is written once the watermark has passed it."""
+    hour is written once the watermark has passed it. The state holds each open hour's buyers,
+    which are few, and no sketch of a fixed size for each product and hour."""
     buyer = F.coalesce(F.concat(F.lit("c:"), F.col("customer_id")), F.lit("guest"))
     hourly = (
         stream.withWatermark("invoice_ts", lateness)
         .where(F.col("quantity") > 0)
         .groupBy(F.window("invoice_ts", "1 hour"), "product_id")
-        .agg(F.approx_count_distinct(buyer, 0.01).alias("buyers"))
+        .agg(F.size(F.collect_set(buyer)).cast("long").alias("buyers"))
         .select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),

@@ -8,8 +8,10 @@ import tempfile
 import pytest
 from conftest import assert_same, rows_of
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.catalog import streams
+from tessera.sources.feed import FEED_SCHEMA
 from tessera.streaming import feed_jobs
 
 
@@ -77,3 +79,12 @@ def test_tables_of_many_files_and_empty_tables(spark, sf0001, job):
     assert rows_of(job(spark, parts)) == rows_of(whole)
     nothing = job(spark, empty)
     assert nothing.columns == whole.columns and nothing.collect() == []
+
+
+def test_hourly_buyers_are_counted_exactly(spark, tmp_path):
+    values = {"seq": "id", "invoice_ts": "timestamp_seconds(if(id < 20000, 1800000000, 1800020000))", "product_id": "if(id < 20000, 'A', 'B')",
+              "customer_id": "cast(id % 7000 as string)", "quantity": "1"}
+    feed = spark.range(20001).select(*[F.expr(values.get(f.name, "null")).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(FEED_SCHEMA)])
+    feed.write.parquet(str(tmp_path / "txn_feed.parquet"))
+    rows = streams.windowed_popularity_stream(spark, str(tmp_path)).collect()
+    assert [(r.product_id, r.buyers) for r in rows] == [("A", 7000)]
