@@ -14,9 +14,13 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.components import settled
 from tessera.operators.ordering import top_rows_per_group
 from tessera.session import shared_root
 
+#: Product pairs that one task forms and counts, on average.
+PAIRS_IN_A_TASK = 4_000_000
+
 
 def baskets(purchases: DataFrame) -> DataFrame:
     """``transaction_id, items, n_items``: distinct products of each transaction, sorted."""
@@ -32,7 +36,12 @@ def frequent_pairs(purchases: DataFrame, min_count: int) -> DataFrame:
     lines = purchases.select("transaction_id", "product_id").distinct()
     item_support = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
     frequent = item_support.where(F.col("_n") >= min_count).select("product_id")
-    kept = lines.join(frequent, "product_id", "left_semi")
+    kept = settled(lines.join(frequent, "product_id", "left_semi"))
+    sizes = kept.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_n"))
+    due = sizes.agg(F.sum(F.col("_n") * (F.col("_n") - 1) / 2)).first()[0] or 0
+    # a task counts the pairs of its own transactions, so more pairs need more tasks, not larger ones
+    tasks = max(kept.sparkSession.sparkContext.defaultParallelism, math.ceil(due / PAIRS_IN_A_TASK))
+    kept = kept.repartition(tasks, "transaction_id")
     a = kept.select("transaction_id", F.col("product_id").alias("product_a"))
     b = kept.select("transaction_id", F.col("product_id").alias("product_b"))
     pairs = a.join(b, "transaction_id").where(F.col("product_a") < F.col("product_b"))

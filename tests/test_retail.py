@@ -9,6 +9,7 @@ from conftest import assert_same
 from pyspark.sql import functions as F
 
 from tessera.catalog import retail
+from tessera.operators import itemsets
 from tessera.sources.transactions import calendar_date
 
 CASES = [
@@ -56,3 +57,13 @@ def test_growth_tells_new_buyers_from_returning_ones(spark, odd):
         assert r.total_buyers == total[r.product_id] and r.buyers == r.new_buyers + r.returning_buyers
     popularity = dict(retail.product_popularity(spark, odd, "France").collect())
     assert total and all(total[product] <= popularity[product] for product in total)
+
+
+def test_frequent_pairs_spread_over_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "PAIRS_IN_A_TASK", 50)
+    rows = [(f"t{t}", f"p{p}") for t in range(60) for p in range(6) if (t + p) % 5]
+    pairs = itemsets.frequent_pairs(spark.createDataFrame(rows, "transaction_id string, product_id string"), 3)
+    assert "REPARTITION_BY_NUM" in pairs._jdf.queryExecution().executedPlan().toString()
+    baskets = [{p for t, p in rows if t == f"t{i}"} for i in range(60)]
+    want = {(a, b): sum(a in s and b in s for s in baskets) for a in set().union(*baskets) for b in set().union(*baskets) if a < b}
+    assert {(r.product_a, r.product_b): r.support for r in pairs.collect()} == {pair: n for pair, n in want.items() if n >= 3}
