@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import shared_key_edges, written
@@ -26,6 +26,8 @@ from tessera.session import read_table
 
 SCHEMES = 8
 ANSWERS_KEPT = 7
+#: Size of the filter that keeps most texts in place when only those with certain ids are needed elsewhere.
+FILTER_BITS = 1 << 24
 
 
 @dataclass
@@ -155,8 +157,9 @@ def candidate_clusters(entries: DataFrame) -> DataFrame:
     """
     by_key = entries.repartition("key").sortWithinPartitions("key")
     repeated = settled(by_key.mapInArrow(_repeated, entries.schema))
-    strong = repeated.groupBy("node", "size_class").agg(F.count("*").alias("found"), F.max("shared").alias("least")).where("found >= least")
-    return connected_components(shared_key_edges(repeated.join(strong, ["node", "size_class"]).select("key", "node")))
+    entry = Window.partitionBy("node", "size_class")
+    strong = repeated.select("key", "node", F.count("*").over(entry).alias("found"), F.max("shared").over(entry).alias("least")).where("found >= least")
+    return connected_components(shared_key_edges(strong.select("key", "node")))
 
 
 def differing_counts(items: np.ndarray, rows: np.ndarray, bounds: np.ndarray, owners: np.ndarray, x: int, known: int, shared: np.ndarray) -> np.ndarray:
@@ -267,23 +270,36 @@ def meeting_places(members: DataFrame, threshold: Threshold, block_shingles: int
     return placed.join(pairs, ["cluster", "block"]).select("node", "cluster", "left", "right")
 
 
+def with_likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with the column ``likely``: true for each row whose doc_id is among ``ids (doc_id)`` and for few others.
+
+    All tasks get a filter of bounded size, so that a join by id has to move few other texts.
+    """
+    bit = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FILTER_BITS))
+    bits = ids.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("_word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("_bits"))
+    likely = F.col("doc_id").isNotNull() & F.coalesce(F.getbit("_bits", (bit % 64).cast("int")) == 1, F.lit(False))
+    return docs.withColumn("_word", F.shiftright(bit, 6)).join(F.broadcast(bits), "_word", "left").select(*docs.columns, likely.alias("likely"))
+
+
 def linked_components(docs: DataFrame, sets: DataFrame, clusters: DataFrame, words: int, threshold: Threshold, block_shingles: int = 1_000_000) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every row of ``sets``, by the links inside the candidate ``clusters (node, component)``.
 
     Of documents with equal sets one stands for all. Ids and sizes settle which documents meet; each text then moves
-    to its place, or to several in a very large cluster.
+    to its place, or to several in a very large cluster. Tables of ids grow with the data, so they are merged with others
+    and never sent whole to the driver.
     """
     same = ["set_a", "set_b"]
     worded = sets.where("n_shingles > 0 and doc_id is not null")
-    in_cluster = worded.join(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id", "left")
+    in_cluster = worded.join(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).hint("merge"), "doc_id", "left")
     prints = settled(in_cluster.groupBy(same).agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("n"), F.min("cluster").alias("cluster")))
     places = written(meeting_places(prints.where("cluster is not null"), threshold, block_shingles), "meeting-places")
-    rows = docs.join(places, F.col("doc_id") == F.col("node")).select("cluster", "left", "right", "node", "text")
+    due = with_likely(docs, places.select(F.col("node").alias("doc_id"))).where("likely")
+    rows = due.join(places.hint("merge"), F.col("doc_id") == F.col("node")).select("cluster", "left", "right", "node", "text")
     rows = rows.repartition("cluster", "left", "right").sortWithinPartitions("cluster", "left", "right")
     linked = connected_components(rows.mapInArrow(_linked_groups(words, threshold), "a long, b long"))
-    labels = prints.join(linked, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
-    found = worded.join(labels, same).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
-    return sets.join(found, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    labels = prints.join(linked.hint("merge"), "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
+    found = worded.join(labels.hint("merge"), same).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    return sets.join(found.hint("merge"), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def jaccard_components(docs: DataFrame, words: int = 5, part: int = 4, whole: int = 5, block_shingles: int = 1_000_000) -> DataFrame:
@@ -308,10 +324,11 @@ def one_of_each_group(docs: DataFrame, words: int = 5, part: int = 4, whole: int
     Documents without words stay, as do rows without doc_id. Of rows that repeat both doc_id and text one stays.
     """
     ids = settled(jaccard_components(docs, words, part, whole).where("doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("times")))
-    gone = written(ids.where("doc_id != component_id").select("doc_id"), "near-duplicates")
-    several = written(ids.where("doc_id = component_id and times > 1").select("doc_id"), "repeated-ids")
-    kept = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
-    return kept.join(several, "doc_id", "left_anti").select(docs.columns).union(kept.join(several, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
+    marked = ids.where("doc_id != component_id or times > 1").select("doc_id", F.expr("doc_id != component_id").alias("_gone"))
+    marked = written(marked, "near-duplicates")
+    docs = with_likely(docs, marked)
+    looked_up = docs.where("likely").join(marked.hint("merge"), "doc_id", "left").where("not coalesce(_gone, false)").dropDuplicates(["doc_id", "text"])
+    return docs.where("not likely").drop("likely").union(looked_up.select([c for c in docs.columns if c != "likely"]))
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:

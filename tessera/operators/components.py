@@ -20,6 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each round links every node to its smallest neighbour, first from the larger neighbours' side, then
     from the smaller ones', until the edges are stars around the smallest nodes. The number of rounds grows
     with the logarithm of the longest path. Edges with a null end and loops are ignored.
+    The joins never send a side whole to the driver.
     """
     edges = settled(edges.where("a != b").select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).distinct())
     print_of = lambda frame: frame.agg(F.count("*"), F.bit_xor(F.xxhash64("low", "high"))).first()
@@ -27,9 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while seen[0]:
         both = edges.select(F.col("low").alias("node"), F.col("high").alias("other")).union(edges.select("high", "low"))
         least = both.groupBy("node").agg(F.min("other").alias("least"))
-        large = both.join(least, "node").where("other > node").select(F.least("node", "least").alias("low"), F.col("other").alias("high")).distinct()
+        large = both.join(least.hint("merge"), "node").where("other > node").select(F.least("node", "least").alias("low"), F.col("other").alias("high")).distinct()
         least = large.groupBy("high").agg(F.min("low").alias("least"))
-        small = large.join(least, "high").select(F.col("least").alias("low"), F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low")).alias("high"))
+        small = large.join(least.hint("merge"), "high").select(F.col("least").alias("low"), F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low")).alias("high"))
         edges = settled(small.union(least.select("least", "high")).where("low != high").distinct())
         last, seen = seen, print_of(edges)
         if seen == last:
