@@ -85,7 +85,7 @@ def _boxes(points: np.ndarray) -> tuple[list[slice], np.ndarray, np.ndarray]:
     return [slice(i, i + POINTS_AT_ONCE) for i in first], np.minimum.reduceat(points, first), np.maximum.reduceat(points, first)
 
 
-def _inside(some: np.ndarray, others: np.ndarray, radius: float) -> np.ndarray:
+def points_inside(some: np.ndarray, others: np.ndarray, radius: float) -> np.ndarray:
     """Which points lie within the radius of each other. Products of matrices decide, and exact distances where these come close."""
     middle = others.mean(0)
     a, b = some - middle, others - middle
@@ -124,7 +124,7 @@ def _weighed(points: DataFrame, candidates: np.ndarray, radius: float) -> np.nda
                     if farthest[i] <= radius - slack:
                         total[runs[i]] += weights[part].sum()
                     else:
-                        total[runs[i]] += _inside(candidates[runs[i]], coords[part], radius) @ weights[part]
+                        total[runs[i]] += points_inside(candidates[runs[i]], coords[part], radius) @ weights[part]
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(candidates))), pa.array(total)], ["candidate", "weight"])
 
     rows = points.select("coords", "weight").mapInArrow(sums, "candidate long, weight double").groupBy("candidate").agg(F.sum("weight")).collect()
@@ -135,9 +135,9 @@ def _weighed(points: DataFrame, candidates: np.ndarray, radius: float) -> np.nda
 
 
 def cell_sums(points: DataFrame, grid: Grid | Leaves) -> tuple[list[Row], np.ndarray]:
-    """``cell, weight, first`` of each cell with points, and the weights of all cells; ``first`` is its earliest point."""
+    """``cell, weight, points, first`` of each cell with points, and the weights of all cells; ``first`` is its earliest point."""
     earliest = F.min(F.struct("ord", "id", "coords"))
-    cells = points.groupBy(grid.cell().alias("cell")).agg(F.sum("weight").alias("weight"), earliest.alias("first")).collect()
+    cells = points.groupBy(grid.cell().alias("cell")).agg(F.sum("weight").alias("weight"), F.count("*").alias("points"), earliest.alias("first")).collect()
     weights = np.zeros(grid.cells)
     for row in cells:
         weights[row["cell"]] = row["weight"]

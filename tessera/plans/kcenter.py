@@ -13,19 +13,20 @@ for a whole data set, (bucket, rank) for a coreset), and the earliest point wins
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import array_squared_distance
 from tessera.operators import geometry as geo
 from tessera.operators.components import settled
-from tessera.operators.heaviest_ball import cell_sums, heaviest_ball
-from tessera.operators.leaves import Leaves, with_leaves
+from tessera.operators.heaviest_ball import cell_sums, heaviest_ball, points_inside
+from tessera.operators.leaves import Leaves, coordinates, with_leaves
 from tessera.operators.ordering import top_rows_per_group
 
 # Rows fetched to find the first distinct points before switching to a distributed dedupe.
@@ -277,6 +278,81 @@ def _uncovered_expr(coords: str, dim: int, centers: Sequence[tuple[int, int, tup
     return d >= F.lit(float(cover))
 
 
+# Largest weighted point set searched inside one task, in blocks of distances that need about 100 MB.
+MAX_LOCAL_POINTS = 32768
+BLOCK_POINTS = 128
+# Most points that are compared to show a radius too small.
+MAX_APART = 256
+
+
+def _traversal(pts: np.ndarray, m: int) -> tuple[list[int], list[float]]:
+    """Up to ``m`` rows, each farthest from those before, and that distance; the first ``i`` are at least ``gaps[i - 1]`` apart."""
+    chosen, gaps, near = [0], [math.inf], _distances(pts, pts[0])
+    while len(chosen) < m and near.max() > 0:
+        chosen.append(int(np.argmax(near)))
+        gaps.append(float(near[chosen[-1]]))
+        near = np.minimum(near, _distances(pts, pts[chosen[-1]]))
+    return chosen, gaps
+
+
+def uncoverable_gap(points: DataFrame, k: int, z: float) -> float:
+    """A distance so large that any ``k`` centers that cover less than half of it leave more than ``z`` weight uncovered.
+
+    It comes from points that lie at least so far apart that a center covers one of them at most. 0.0 if there are too few.
+    """
+    m = min(k + int(math.floor(z)) + 1, MAX_APART)
+
+    def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if len(batch):
+                held = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks().to_batches()[0]
+                held = held.take(pa.array(_traversal(coordinates(held), m)[0]))
+        if held is not None:
+            yield held
+
+    schema = "coords array<double>, weight double"
+    some = points.where("weight > 0").select("coords", F.col("weight").cast("double").alias("weight")).mapInArrow(spread, schema)
+    rows = some.repartition(1).mapInArrow(spread, schema).collect()
+    if not rows:
+        return 0.0
+    return _uncoverable_gap(np.array([row["coords"] for row in rows]), np.array([row["weight"] for row in rows]), k, z)
+
+
+def _uncoverable_gap(pts: np.ndarray, weights: np.ndarray, k: int, z: float) -> float:
+    """As :func:`uncoverable_gap`, for points in memory."""
+    if not len(pts):
+        return 0.0
+    chosen, gaps = _traversal(pts, min(k + int(math.floor(z)) + 1, MAX_APART))
+    for i, gap in enumerate(gaps, 1):
+        if np.sort(weights[chosen[:i]])[: max(0, i - k)].sum() > z:
+            return gap * (1 - 1e-9)
+    return 0.0
+
+
+def _greedy_centers(pts: np.ndarray, weights: np.ndarray, k: int, ball: float, cover: float) -> tuple[list[int], float]:
+    """Up to ``k`` rows whose balls hold most uncovered weight, the first row on ties, and the weight left uncovered.
+
+    Balls are weighed once; afterwards only the points that a new center covers are taken out of them.
+    """
+    left, balls, centers = np.arange(len(pts)), np.zeros(len(pts)), []
+
+    def held(rows: np.ndarray, by: np.ndarray) -> np.ndarray:
+        parts = [points_inside(pts[rows[i : i + BLOCK_POINTS]], pts[by], ball) @ weights[by] for i in range(0, len(rows), BLOCK_POINTS)]
+        return np.concatenate(parts)
+
+    while len(centers) < k and weights[left].sum() > 0:
+        if not centers:
+            balls = held(left, left)
+        centers.append(int(left[np.argmax(balls[left])]))
+        covered = _distances(pts[left], pts[centers[-1]]) < cover
+        covered |= left == centers[-1]
+        gone, left = left[covered], left[~covered]
+        if len(left) and len(centers) < k:
+            balls[left] = balls[left] - held(left, gone) if len(gone) < len(left) else held(left, left)
+    return centers, float(weights[left].sum())
+
+
 def greedy_cover(
     points: DataFrame, dim: int, k: int, z: float, alpha: float = 0.0, order_col: str = "ord"
 ) -> SearchResult:
@@ -285,6 +361,7 @@ def greedy_cover(
     ``points`` has ``order_col, id, coords, weight``. For each guess r, every center is the point
     whose ball of radius (1+2 alpha) r holds most uncovered weight (earliest point on ties). Sums
     over the leaves of a tree bound the balls, and only points that can win are weighed exactly.
+    Guesses at which no k centers can cover enough count as failed without a search.
     """
     if k < 1 or z < 0 or alpha < 0:
         raise ValueError("need k >= 1, z >= 0, alpha >= 0")
@@ -302,6 +379,7 @@ def greedy_cover(
         placed = with_leaves(pts, "ord").repartitionByRange("leaf").sortWithinPartitions("leaf").persist()
         leaves = Leaves.of(placed, dim)
         whole = cell_sums(placed, leaves)
+        gap = uncoverable_gap(pts, k, z)
         r = r0
         guesses = 0
         while True:
@@ -309,6 +387,9 @@ def greedy_cover(
             if r == 0.0 or math.isinf(r):
                 raise ArithmeticError("radius search reached 0 or infinity before covering the points")
             ball, cover = (1 + 2 * alpha) * r, (3 + 4 * alpha) * r
+            if 2 * cover <= gap:
+                r *= 2.0
+                continue
             centers: list[tuple[int, int, tuple]] = []
             while True:
                 left = placed.where(_uncovered_expr("coords", dim, centers, cover))
@@ -321,6 +402,12 @@ def greedy_cover(
                 if uncovered_weight <= 0 or uncovered_weight - coverable > z:
                     # nothing is left, or the remaining centers cannot take in enough for certain
                     break
+                if sum(row["points"] for row in sums[0]) <= MAX_LOCAL_POINTS // 4:
+                    rest = left.select("ord", "id", "coords", "weight").orderBy("ord").toArrow().combine_chunks().to_batches()[0]
+                    coords = coordinates(rest)
+                    chosen, uncovered_weight = _greedy_centers(coords, rest.column("weight").to_numpy().astype(float), k - len(centers), ball, cover)
+                    centers += [(rest["ord"][i].as_py(), rest["id"][i].as_py(), _key(coords[i])) for i in chosen]
+                    break
                 centers.append(heaviest_ball(left, leaves, sums, ball, dim))
             if uncovered_weight <= z:
                 return SearchResult(centers, r0, r, guesses)
@@ -331,11 +418,6 @@ def greedy_cover(
             placed.unpersist()
 
 
-# Largest weighted point set searched inside one task (a pairwise distance matrix of this
-# many points is about 70 MB); larger sets use the distributed search.
-MAX_LOCAL_POINTS = 3000
-
-
 def _local_search(dim: int, k: int, z: float, alpha: float):
     """Greedy covering with radius doubling on a small weighted point set, in NumPy.
 
@@ -349,12 +431,6 @@ def _local_search(dim: int, k: int, z: float, alpha: float):
         ids = pdf["id"].to_numpy()
         w = pdf["weight"].to_numpy().astype("float64")
         pts = np.array(pdf["coords"].tolist(), dtype="float64").reshape(len(ids), dim)
-        diff = pts[:, None, 0] - pts[None, :, 0]
-        sq = diff * diff
-        for j in range(1, dim):
-            diff = pts[:, None, j] - pts[None, :, j]
-            sq = sq + diff * diff
-        dist = np.sqrt(sq)
         m = k + int(math.floor(z)) + 1
         taken: list[int] = []
         seen: set[tuple] = set()
@@ -371,22 +447,18 @@ def _local_search(dim: int, k: int, z: float, alpha: float):
             out.update(ords=[int(ords[0])], ids=[int(ids[0])], coords=[pts[0].tolist()], guesses=1)
         elif len(taken) >= 2:
             r0 = half_min_distance([tuple(pts[i]) for i in taken])
+            gap = _uncoverable_gap(pts[w > 0], w[w > 0], k, z)
             r, guesses = r0, 0
             while True:
                 guesses += 1
                 if r == 0.0 or math.isinf(r):
                     raise ArithmeticError("radius search reached 0 or infinity before covering the points")
                 ball, cover = (1 + 2 * alpha) * r, (3 + 4 * alpha) * r
-                uncovered = np.ones(len(ids), dtype=bool)
-                centers: list[int] = []
-                while len(centers) < k and w[uncovered].sum() > 0:
-                    inside = (dist <= ball) & uncovered[None, :]
-                    weights = np.where(uncovered, inside @ w, -1.0)
-                    c = int(np.argmax(weights))
-                    centers.append(c)
-                    uncovered &= ~(dist[c] < cover)
-                    uncovered[c] = False
-                if w[uncovered].sum() <= z:
+                if 2 * cover <= gap:
+                    r *= 2.0
+                    continue
+                centers, uncovered_weight = _greedy_centers(pts, w, k, ball, cover)
+                if uncovered_weight <= z:
                     out.update(ords=[int(ords[c]) for c in centers], ids=[int(ids[c]) for c in centers],
                                coords=[pts[c].tolist() for c in centers], initial_radius=r0, final_radius=r, guesses=guesses)
                     break

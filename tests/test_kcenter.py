@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +110,31 @@ def test_best_of_random_starts(spark, odd):
         assert r.final_radius == r.initial_radius * 2 ** (r.guesses - 1)
     assert [r.run for r in rows if r.is_best] == [min(rows, key=lambda r: (r.objective, r.run)).run]
     assert clustering.kcenter_best_start_of(spark, odd, "feat8", 4, 5, runs=3, seed=2).collect() == rows
+
+
+@pytest.mark.parametrize(("k", "z", "alpha"), [(3, 0, 0.0), (4, 6, 0.0), (4, 6, 2.0), (2, 40, 0.0)])
+def test_search_equals_a_plain_one_without_weighing_hopeless_guesses(spark, monkeypatch, k, z, alpha):
+    rng = np.random.default_rng(k + z)
+    pts = np.concatenate([rng.normal(size=(200, 3)), rng.normal(60, 1, size=(150, 3)), rng.integers(0, 3, (40, 3)), rng.normal(0, 900, size=(12, 3))])
+    weights = rng.integers(0, 4, len(pts))
+    dist = np.sqrt(((pts[:, None] - pts[None]) ** 2).sum(2))
+    first = dist[: k + z + 1, : k + z + 1]
+    r, guesses = first[first > 0].min() / 2, 1
+    while True:
+        left, centers = np.ones(len(pts), bool), []
+        while len(centers) < k and weights[left].sum() > 0:
+            balls = np.where(left, (dist <= (1 + 2 * alpha) * r) @ (weights * left), -1)
+            centers.append(int(balls.argmax()))
+            left &= (dist[centers[-1]] >= (3 + 4 * alpha) * r) & (np.arange(len(pts)) != centers[-1])
+        if weights[left].sum() <= z:
+            break
+        r, guesses = 2 * r, guesses + 1
+    searched = []
+    plain = kc._greedy_centers
+    monkeypatch.setattr(kc, "_greedy_centers", lambda *a: searched.append(a[3]) or plain(*a))
+    table = _frame(spark, pts.tolist(), dict(enumerate(weights.tolist())))
+    result = kc.greedy_cover(table, 3, k, z, alpha)
+    assert [c[1] for c in result.centers] == centers and result.guesses == guesses
+    assert math.isclose(result.final_radius, r) and len(searched) < guesses
+    monkeypatch.setattr(kc, "MAX_LOCAL_POINTS", 0)
+    assert kc.greedy_cover(table, 3, k, z, alpha) == result == kc.local_search(table, 3, k, z, alpha)
