@@ -27,6 +27,8 @@ CELLS_PER_RADIUS = 64
 #: Candidates weighed in the first pass and in any later one; the first ones often leave few others.
 FIRST_CANDIDATES, CANDIDATES_AT_ONCE = 2048, 32768
 POINTS_AT_ONCE = 256
+#: Most points on the edges of all balls with which every candidate is weighed in one pass, and distances computed at once.
+EDGE_POINTS, DISTANCES_AT_ONCE = 32768, 1 << 22
 
 
 @dataclass
@@ -144,6 +146,42 @@ def cell_sums(points: DataFrame, grid: Grid | Leaves) -> tuple[list[Row], np.nda
     return cells, weights
 
 
+def _best_by_edges(points: DataFrame, leaves: Leaves, sums: tuple[list[Row], np.ndarray], radius: float, least: np.ndarray, wanted: np.ndarray) -> Row | None:
+    """``weight, ord, id, coords`` of the heaviest ball around points of the ``wanted`` leaves, the earliest one on ties.
+
+    Most weight lies in leaves that a ball holds as a whole. Only points of leaves that its edge can cut are compared;
+    if these are too many for a task, there is no result.
+    """
+    cut = leaves.edges(radius)
+    near = leaves.numbers[cut[np.isin(leaves.numbers, wanted)].any(axis=0)]
+    if sum(row["points"] for row in sums[0] if row["cell"] in set(near.tolist())) > EDGE_POINTS:
+        return None
+    edge = points.where(F.col("leaf").isin(near.tolist())).select("leaf", "coords", "weight").toArrow().combine_chunks().to_batches()
+    if not edge:
+        return None
+    leaf, others, weights = edge[0].column("leaf").to_numpy(), coordinates(edge[0]), edge[0].column("weight").to_numpy().astype(float)
+    cuts = {number: leaves.numbers[row] for number, row in zip(leaves.numbers.tolist(), cut, strict=True) if number in set(wanted.tolist())}
+
+    def heaviest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells, coords = batch.column("leaf").to_numpy(), coordinates(batch)
+            held = np.full(len(batch), -1.0)
+            for cell in np.unique(cells):
+                if int(cell) in cuts:
+                    rows, by = np.flatnonzero(cells == cell), np.flatnonzero(np.isin(leaf, cuts[int(cell)]))
+                    held[rows] = least[cell]
+                    step = max(1, DISTANCES_AT_ONCE // max(1, len(by)))
+                    for some in (rows[i : i + step] for i in range(0, len(rows) if len(by) else 0, step)):
+                        held[some] += points_inside(coords[some], others[by], radius) @ weights[by]
+            if len(batch):
+                first = np.lexsort((batch.column("ord").to_numpy(), -held))[:1]
+                best = batch.take(pa.array(first)).select(["ord", "id", "coords"])
+                yield pa.RecordBatch.from_arrays([pa.array(held[first]), *best.columns], ["weight", *best.schema.names])
+
+    found = points.select("leaf", "ord", "id", "coords").mapInArrow(heaviest, "weight double, ord long, id long, coords array<double>")
+    return found.orderBy(F.desc("weight"), "ord").first()
+
+
 def heaviest_ball(points: DataFrame, grid: Grid | Leaves, sums: tuple[list[Row], np.ndarray], radius: float, dim: int) -> tuple[int, int, tuple[float, ...]]:
     """The ``(ord, id, coords)`` among ``points (ord, id, coords, weight)`` whose ball holds most of their weight.
 
@@ -167,6 +205,11 @@ def heaviest_ball(points: DataFrame, grid: Grid | Leaves, sums: tuple[list[Row],
     reach = points.select(grid.cell().alias("cell"), "ord", "id", "coords").mapInArrow(bounded, "cell long, ord long, id long, coords array<double>, bound double")
     last, at_once = None, FIRST_CANDIDATES
     while open_cells.max() >= max(floor, best[0]):
+        # each better ball leaves fewer leaves whose points can win, and so fewer edges
+        wanted = np.flatnonzero(open_cells >= max(floor, best[0]))
+        if isinstance(grid, Leaves) and (row := _best_by_edges(points, grid, sums, radius, least, wanted)):
+            best = max(best, (row["weight"], -row["ord"], row), key=lambda b: b[:2])
+            break
         due = reach.where(F.col("bound") >= max(floor, best[0]))
         if best[2] is not None:
             # a ball that weighs the same only wins from an earlier point

@@ -130,6 +130,11 @@ class Leaves:
     def cell(self) -> Column:
         return F.col("leaf")
 
+    def edges(self, radius: float) -> np.ndarray:
+        """Which leaves (columns) the edge of a ball around a point of each leaf (rows) can cut, in the order of ``numbers``."""
+        slack = 1e-9 * radius
+        return (self.nearest <= radius + slack) & (self.farthest > radius - slack)
+
     def bounds(self, weights: np.ndarray, radius: float, flat: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """Least and most weight that a ball around a point of each leaf can hold."""
         own, slack = weights[self.numbers], 1e-9 * radius

@@ -48,3 +48,19 @@ def test_leaves_find_the_heaviest_ball_in_all_dimensions(spark, radius):
     table = with_leaves(spark.createDataFrame(rows, "ord long, id long, coords array<double>, weight long"), "ord").persist()
     leaves = Leaves.of(table, 6)
     assert heaviest_ball(table, leaves, cell_sums(table, leaves), radius, 6)[0] == balls.argmax()
+
+
+@pytest.mark.parametrize("radius", [3.0, 60.0, 700.0])
+def test_only_points_on_the_edge_are_compared(spark, monkeypatch, radius):
+    rng = np.random.default_rng(3)
+    points = np.concatenate([rng.normal(size=(900, 3)), rng.normal(50, 1, size=(600, 3)), rng.normal(0, 500, size=(40, 3))])
+    balls = (np.sqrt(((points[:, None] - points[None]) ** 2).sum(2)) <= radius).sum(1)
+    rows = [(i, i, p.tolist(), 1) for i, p in enumerate(points)]
+    table = with_leaves(spark.createDataFrame(rows, "ord long, id long, coords array<double>, weight long"), "ord").persist()
+    leaves = Leaves.of(table, 3)
+    batches = heaviest_ball(table, leaves, cell_sums(table, leaves), radius, 3)
+    monkeypatch.setattr(heaviest_ball_module, "_weighed", None)
+    assert heaviest_ball(table, leaves, cell_sums(table, leaves), radius, 3) == batches and batches[0] == balls.argmax()
+    monkeypatch.undo()
+    monkeypatch.setattr(heaviest_ball_module, "EDGE_POINTS", -1)
+    assert heaviest_ball(table, leaves, cell_sums(table, leaves), radius, 3) == batches
