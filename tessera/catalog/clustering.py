@@ -31,7 +31,7 @@ def farthest_first_of(spark, folder, dataset: str, k: int) -> DataFrame:
 def weighted_coreset_of(spark, folder, dataset: str, k: int, z: int, buckets: int) -> DataFrame:
     """Per-bucket weighted coreset (bucket = point_id mod L); weights count the bucket's points."""
     pts = _points(spark, folder, dataset).select("id", "coords")
-    return kc.weighted_coreset(pts, dimension_of(dataset), k, z, buckets)
+    return kc.weighted_coreset(pts, dimension_of(dataset), k, z, buckets).drop("reach")
 
 
 def weighted_kcenter_of(spark, folder, dataset: str, k: int, z: int, alpha: float = 0.0) -> DataFrame:
@@ -145,12 +145,10 @@ def kcenter_best_start_of(spark, folder, dataset: str, k: int, z: int, runs: int
         for run in range(runs if pts.head(1) else 0):
             shuffled = pts.withColumn("_hash", F.xxhash64(F.lit(seed), F.lit(run), F.col("point_id")))
             numbered = with_position(shuffled, ["_hash", "point_id"], name="id", start=0)
-            result, _, buckets, coreset = _scaled_search(numbered.select("id", "coords"), dim, k, z, 2.0)
+            result, _, _, coreset = _scaled_search(numbered.select("id", "coords"), dim, k, z, 2.0)
             chosen = [number for _, number, _ in result.centers]
             names = {r["id"]: r["point_id"] for r in numbered.where(F.col("id").isin(chosen)).collect()}
-            kept = coreset.groupBy("bucket").agg(F.collect_list("coords").alias("_centers"))
-            own = numbered.withColumn("bucket", F.pmod("id", F.lit(buckets)).cast("int")).join(kept, "bucket")
-            reach = own.agg(F.max(kc.min_distance_to_array("coords", "_centers"))).collect()[0][0]
+            reach = coreset.agg(F.max("reach")).collect()[0][0]
             objective = geo.kcenter_objective(pts, dim, kc.center_list(result), z).collect()[0]["objective"]
             found = (result.initial_radius, result.final_radius, result.guesses, float(reach))
             rows.append((run, float(objective), *found, [names[number] for number in chosen]))

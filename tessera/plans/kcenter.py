@@ -137,14 +137,6 @@ def farthest_first(points: DataFrame, dim: int, k: int, order_col: str = "id") -
 # ------------------------------------------------------------------ weighted coreset (round 1)
 
 
-def min_distance_to_array(coords: str, centers: str) -> Column:
-    return F.aggregate(
-        F.col(centers),
-        F.lit(float("inf")),
-        lambda acc, c: F.least(acc, F.sqrt(array_squared_distance(F.col(coords), c))),
-    )
-
-
 # Largest bucket (points x dimensions) summarized inside one task; larger buckets are traversed over many tasks.
 MAX_TASK_COORDS = 20_000_000
 # Farthest points of a large bucket from which its next centers are chosen in one pass.
@@ -180,12 +172,15 @@ def _bucket_traversal(dim: int, m: int):
             owner[apart < near] = rank
             near = np.minimum(near, apart)
         weights = np.bincount(owner, minlength=len(chosen))
+        reach = np.zeros(len(chosen))
+        np.maximum.at(reach, owner, near)
         return pd.DataFrame({
             "bucket": int(pdf["bucket"].iloc[0]),
             "center_rank": np.arange(len(chosen), dtype="int32"),
             "id": ids[chosen].astype("int64"),
             "coords": [pts[i].tolist() for i in chosen],
             "weight": weights.astype("int64"),
+            "reach": reach,
         })
 
     return run
@@ -241,8 +236,8 @@ def _large_coreset(pts: DataFrame, dim: int, m: int) -> DataFrame:
             lambda best, c: F.least(best, F.struct(F.sqrt(array_squared_distance("coords", c["coords"])).alias("d"), c["center_rank"].alias("rank"))),
         )
         carried = settled(carried.join(fresh, "bucket", "left").select("bucket", "id", "coords", nearest.alias("near")))
-    served = carried.groupBy("bucket", F.col("near.rank").alias("center_rank")).agg(F.count("*").alias("weight"))
-    return centers.join(served, ["bucket", "center_rank"], "left").fillna(0, ["weight"]).select(*centers.columns, "weight")
+    served = carried.groupBy("bucket", F.col("near.rank").alias("center_rank")).agg(F.count("*").alias("weight"), F.max("near.d").alias("reach"))
+    return centers.join(served, ["bucket", "center_rank"], "left").fillna(0, ["weight", "reach"]).select(*centers.columns, "weight", "reach")
 
 
 def weighted_coreset(points: DataFrame, dim: int, k: int, z: int, buckets: int) -> DataFrame:
@@ -253,7 +248,7 @@ def weighted_coreset(points: DataFrame, dim: int, k: int, z: int, buckets: int)
     A bucket that fits one task is summarized there in a single pass; if one doesn't, all are traversed together, each
     spread over many tasks. The coreset stays on the executors.
 
-    Returns ``bucket, center_rank, id, coords, weight``.
+    Returns ``bucket, center_rank, id, coords, weight, reach``; ``reach`` is the distance of the farthest of these points.
     """
     if k < 1 or z < 0 or buckets < 1:
         raise ValueError("need k >= 1, z >= 0, L >= 1")
@@ -263,7 +258,7 @@ def weighted_coreset(points: DataFrame, dim: int, k: int, z: int, buckets: int)
         largest = pts.groupBy("bucket").count().agg(F.max("count")).collect()[0][0] or 0
         if largest * dim > MAX_TASK_COORDS:
             return settled(_large_coreset(pts, dim, m))
-        return settled(pts.groupBy("bucket").applyInPandas(_bucket_traversal(dim, m), f"{CORESET_SCHEMA}, weight BIGINT"))
+        return settled(pts.groupBy("bucket").applyInPandas(_bucket_traversal(dim, m), f"{CORESET_SCHEMA}, weight BIGINT, reach DOUBLE"))
     finally:
         pts.unpersist()
 

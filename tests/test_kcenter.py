@@ -138,3 +138,14 @@ def test_search_equals_a_plain_one_without_weighing_hopeless_guesses(spark, monk
     assert math.isclose(result.final_radius, r) and len(searched) < guesses
     monkeypatch.setattr(kc, "MAX_LOCAL_POINTS", 0)
     assert kc.greedy_cover(table, 3, k, z, alpha) == result == kc.local_search(table, 3, k, z, alpha)
+
+
+@pytest.mark.parametrize("in_task", [True, False])
+def test_coreset_knows_how_far_its_points_lie(spark, monkeypatch, in_task):
+    if not in_task:
+        monkeypatch.setattr(kc, "MAX_TASK_COORDS", 0)
+    coreset = kc.weighted_coreset(_frame(spark, SEVEN).select("id", "coords"), 2, 1, 0, 2).collect()
+    for r in coreset:
+        others = [c.coords for c in coreset if c.bucket == r.bucket]
+        gaps = [[math.dist(p, c) for c in others] for i, p in enumerate(SEVEN) if i % 2 == r.bucket]
+        assert r.reach == max(g[others.index(r.coords)] for g in gaps if min(g) == g[others.index(r.coords)])
