@@ -29,6 +29,8 @@ FIRST_CANDIDATES, CANDIDATES_AT_ONCE = 2048, 32768
 POINTS_AT_ONCE = 256
 #: Most points on the edges of all balls with which every candidate is weighed in one pass, and distances computed at once.
 EDGE_POINTS, DISTANCES_AT_ONCE = 32768, 1 << 22
+#: Points of a block where more of them are compared: one in so many of all points, within these limits.
+BLOCKS, LEAST_BLOCK, LARGEST_BLOCK = 64, 8192, 65536
 
 
 @dataclass
@@ -182,6 +184,49 @@ def _best_by_edges(points: DataFrame, leaves: Leaves, sums: tuple[list[Row], np.
     return found.orderBy(F.desc("weight"), "ord").first()
 
 
+def _best_by_blocks(points: DataFrame, leaves: Leaves, sums: tuple[list[Row], np.ndarray], radius: float, least: np.ndarray, wanted: np.ndarray) -> Row | None:
+    """As :func:`_best_by_edges`, for any number of points on the edges.
+
+    Leaves that lie near each other form blocks. Each two blocks meet in a group of their own, so a group's size is bounded.
+    """
+    cut, counts = leaves.edges(radius), {row["cell"]: row["points"] for row in sums[0]}
+    size = min(LARGEST_BLOCK, max(LEAST_BLOCK, sum(counts.values()) // BLOCKS))
+    blocks, before = {}, 0
+    for leaf in sorted(counts):
+        # a leaf larger than a block is dealt over several
+        blocks[leaf] = range(before // size, before // size + -(-counts[leaf] // size))
+        before += counts[leaf]
+    cuts = {leaf: [other for other in leaves.numbers[row].tolist() if other in counts] for leaf, row in zip(leaves.numbers.tolist(), cut, strict=True)}
+    candidates = set(wanted.tolist())
+
+    def met(leaf: int, by: set[int] | dict[int, int]) -> list[int]:
+        return sorted({block for other in cuts[leaf] if other in by for block in blocks[other]})
+
+    plan = [(leaf, own[0], len(own), float(least[leaf]), met(leaf, counts) if leaf in candidates else [], met(leaf, candidates)) for leaf, own in blocks.items()]
+    plan = points.sparkSession.createDataFrame(plan, "leaf long, first long, parts long, least double, edges array<long>, candidates array<long>")
+    dealt = points.join(F.broadcast(plan), "leaf").withColumn("own", F.col("first") + F.pmod(F.xxhash64("ord"), "parts"))
+    some = dealt.select("leaf", "ord", "coords", "least", F.col("own").alias("block"), F.posexplode("edges").alias("place", "other"))
+    some = some.withColumn("weight", F.when(F.col("place") == 0, F.col("least")).otherwise(0.0)).drop("place", "least")
+    others = dealt.select(*[F.col(c).alias(c) for c in ("leaf", "coords")], F.col("weight").cast("double").alias("weight"), F.explode("candidates").alias("block"), F.col("own").alias("other"))
+
+    def weigh(some: pa.Table, others: pa.Table) -> pa.Table:
+        held = some.column("weight").to_numpy().copy()
+        if len(some) and len(others):
+            (some,), (others,) = some.combine_chunks().to_batches(), others.combine_chunks().to_batches()
+            cells, coords = some.column("leaf").to_numpy(), coordinates(some)
+            leaf, edge, weights = others.column("leaf").to_numpy(), coordinates(others), others.column("weight").to_numpy()
+            for cell in np.unique(cells):
+                rows, by = np.flatnonzero(cells == cell), np.flatnonzero(np.isin(leaf, cuts[int(cell)]))
+                for part in (by[i : i + 4 * POINTS_AT_ONCE] for i in range(0, len(by), 4 * POINTS_AT_ONCE)):
+                    for run in (rows[i : i + POINTS_AT_ONCE] for i in range(0, len(rows), POINTS_AT_ONCE)):
+                        held[run] += points_inside(coords[run], edge[part], radius) @ weights[part]
+        return pa.table({"ord": some.column("ord"), "weight": held})
+
+    pairs = some.groupBy("block", "other").cogroup(others.groupBy("block", "other")).applyInArrow(weigh, "ord long, weight double")
+    best = pairs.groupBy("ord").agg(F.sum("weight").alias("weight")).orderBy(F.desc("weight"), "ord").first()
+    return best and points.where(F.col("ord") == best["ord"]).select(F.lit(best["weight"]).alias("weight"), "ord", "id", "coords").first()
+
+
 def heaviest_ball(points: DataFrame, grid: Grid | Leaves, sums: tuple[list[Row], np.ndarray], radius: float, dim: int) -> tuple[int, int, tuple[float, ...]]:
     """The ``(ord, id, coords)`` among ``points (ord, id, coords, weight)`` whose ball holds most of their weight.
 
@@ -207,7 +252,8 @@ def heaviest_ball(points: DataFrame, grid: Grid | Leaves, sums: tuple[list[Row],
     while open_cells.max() >= max(floor, best[0]):
         # each better ball leaves fewer leaves whose points can win, and so fewer edges
         wanted = np.flatnonzero(open_cells >= max(floor, best[0]))
-        if isinstance(grid, Leaves) and (row := _best_by_edges(points, grid, sums, radius, least, wanted)):
+        by_leaves = (_best_by_edges, _best_by_blocks)[: 1 if last is None else 2] if isinstance(grid, Leaves) else ()
+        if row := next(filter(None, (find(points, grid, sums, radius, least, wanted) for find in by_leaves)), None):
             best = max(best, (row["weight"], -row["ord"], row), key=lambda b: b[:2])
             break
         due = reach.where(F.col("bound") >= max(floor, best[0]))

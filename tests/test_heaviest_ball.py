@@ -64,3 +64,20 @@ def test_only_points_on_the_edge_are_compared(spark, monkeypatch, radius):
     monkeypatch.undo()
     monkeypatch.setattr(heaviest_ball_module, "EDGE_POINTS", -1)
     assert heaviest_ball(table, leaves, cell_sums(table, leaves), radius, 3) == batches
+
+
+@pytest.mark.parametrize("radius", [0.7, 2.0])
+def test_many_points_on_the_edge_are_compared_by_blocks(spark, monkeypatch, radius):
+    rng = np.random.default_rng(4)
+    points = np.concatenate([rng.normal(size=(1500, 4)), rng.normal(9, 1, size=(1200, 4)), np.ones((400, 4)), rng.normal(0, 500, size=(20, 4))])
+    weights = rng.integers(0, 4, len(points))
+    balls = (np.sqrt(((points[:, None] - points[None]) ** 2).sum(2)) <= radius) @ weights
+    rows = [(i, i, p.tolist(), int(w)) for i, (p, w) in enumerate(zip(points, weights, strict=True))]
+    table = with_leaves(spark.createDataFrame(rows, "ord long, id long, coords array<double>, weight long"), "ord").persist()
+    leaves = Leaves.of(table, 4)
+    passes, weighed = [], heaviest_ball_module._weighed
+    monkeypatch.setattr(heaviest_ball_module, "_weighed", lambda *a: passes.append(1) or weighed(*a))
+    for name, value in {"EDGE_POINTS": -1, "FIRST_CANDIDATES": 5, "CANDIDATES_AT_ONCE": 5, "LEAST_BLOCK": 300}.items():
+        monkeypatch.setattr(heaviest_ball_module, name, value)
+    assert heaviest_ball(table, leaves, cell_sums(table, leaves), radius, 4)[0] == balls.argmax()
+    assert len(passes) == 1
