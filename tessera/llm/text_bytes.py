@@ -11,7 +11,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+#: The arrays made for a block take about fifty times its bytes in each Python worker.
+BLOCK_BYTES = 1 << 19
 
 _SEPARATORS = np.zeros(256, bool)
 _SEPARATORS[[0x20, *range(0x09, 0x0E)]] = True

@@ -23,6 +23,8 @@ BUCKET_BITS = 17
 SIZES = (3, 4, 5)
 WINDOW = 4
 DIMENSION = 6
+#: Sums are rounded by block, so another size would train a slightly different model.
+TRAINING_BLOCK_BYTES = 1 << 21
 
 _FOLD = np.full(256, 0x20, np.uint32)
 for _low, _high, _add in ((0x30, 0x3A, 0), (0x61, 0x7B, 0), (0x41, 0x5B, 0x20), (0x80, 0x100, 0)):
@@ -165,7 +167,7 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 3, steps: int = 40,
     if not len(toxic) or toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 1.0, 20.0 if len(toxic) and toxic.all() else -20.0)
     table = pa.record_batch([texts, pa.array(toxic)], ["text", "toxic"])
-    blocks = [(b.column("text"), b.column("toxic").to_numpy()) for b in text_blocks([table])]
+    blocks = [(b.column("text"), b.column("toxic").to_numpy()) for b in text_blocks([table], most=TRAINING_BLOCK_BYTES)]
     model, windows = ToxicityModel(_first_weights(blocks)), []
     for _ in range(rounds):
         chosen = list(_telling_windows(model, blocks, 3))
