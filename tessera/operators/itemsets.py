@@ -85,9 +85,12 @@ def recommendations(pairs: DataFrame, rules: DataFrame, n: int) -> DataFrame:
     A rule applies to a customer of ``pairs (product_id, customer_id)`` who has every product of its antecedent and
     not its consequent. A product is as strong as its best applying rule; ties go to the smaller product id, and
     ``rules`` counts the applying ones. Purchases are counted per antecedent, so no customer's products are
-    collected into one row.
+    collected into one row. The pairs are gone through once, and those of products that rules name are kept in the
+    checkpoint folder.
     """
-    pairs = pairs.select("product_id", "customer_id").distinct()
+    # products of rules are frequent ones, whose number does not grow with the purchases
+    named = rules.select(F.explode(F.array_append("antecedent", F.col("consequent"))).alias("product_id")).distinct()
+    pairs = settled(pairs.select("product_id", "customer_id").distinct().join(F.broadcast(named), "product_id", "left_semi"))
     by_antecedent = rules.groupBy("antecedent").agg(F.collect_list(F.struct("consequent", "confidence")).alias("_suggested"))
     parts = by_antecedent.select("antecedent", F.explode("antecedent").alias("product_id"))
     held = pairs.join(parts, "product_id").groupBy("customer_id", "antecedent").agg(F.count(F.lit(1)).alias("_held"))
