@@ -58,7 +58,9 @@ def ingest_export_lines(lines: DataFrame, target: str) -> DataFrame:
         done = spark.read.parquet(manifest).select("file_name").distinct()
         fresh = lines.join(done, "file_name", "left_anti")
     run_id = uuid.uuid4().hex
-    parsed = parse_export_lines(fresh).dropDuplicates(["file_name", "line_no"]).persist()
+    # copies go while a line is still one text, which is much smaller to sort and shuffle than its parsed fields
+    once = fresh.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
+    parsed = parse_export_lines(once).persist()
     try:
         typed = parsed.where(F.col("reason").isNull()).select(
             "file_name", "line_no", "transaction_id", "product_id", "description", "quantity",
