heaviest_ball: count groups of near points instead of all pairs

Symptom: The weights of all balls came from a join of every two points within the radius, so the work grew with the square of the density.
Evidence: Ten times as many points made 30 times as many joined rows, 33.2 million from 199,940 points, and the points were read four times.
Fix: Near points form groups of up to 64. A group wholly inside a ball counts by its totals, only groups on the edge are compared point by point, and the points are read once.
Effect: at 1 GB of input CPU 1851 -> 580 s, shuffle 0.76 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.04 GB, longest task 173 -> 39 s, peak JVM execution memory of a task 373 -> 180 MB; at 6 GB of input CPU 19862 -> 6203 s, shuffle 4.86 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.26 GB, longest task 546 -> 244 s, peak JVM execution memory of a task 545 -> 306 MB; with hot keys, at 1 GB of input CPU 1857 -> 563 s, shuffle 0.76 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.04 GB, longest task 172 -> 37 s, peak JVM execution memory of a task 373 -> 180 MB.

@@ -9,12 +9,14 @@ wider than the radius, followed by the exact distance test.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import coordinate_terms, squared_distance, squared_distance_to
+from tessera.operators.components import settled
 
 Centers = Sequence[tuple[int, Sequence[float]]]
 
@@ -23,6 +25,9 @@ Centers = Sequence[tuple[int, Sequence[float]]]
 CELL_MARGIN = 1e-9
 # Most coordinates used for grid cells; more dimensions add neighbor cells faster than pruning.
 MAX_GRID_DIMS = 3
+# Diagonal of the cells that group near points, as a share of the radius, and most points of one group.
+GROUP_SPAN = 1 / 3
+GROUP_POINTS = 64
 
 
 def nearest_struct(coords, dim: int, centers: Centers) -> Column:
@@ -109,9 +114,9 @@ def grid_width(radius: float, span: float) -> float:
     return max(float(radius) * (1.0 + CELL_MARGIN), float(span) * 1e-12, 1e-300)
 
 
-def coordinate_span(points: DataFrame, dim: int) -> float:
-    """Largest absolute coordinate over the grid dimensions (one aggregate)."""
-    terms = coordinate_terms("coords", min(dim, MAX_GRID_DIMS))
+def coordinate_span(points: DataFrame, dim: int, axes: int = MAX_GRID_DIMS) -> float:
+    """Largest absolute coordinate over the first ``axes`` dimensions, those of the grid by default (one aggregate)."""
+    terms = coordinate_terms("coords", min(dim, axes))
     row = points.agg(F.greatest(*[F.max(F.abs(t)) for t in terms]) if len(terms) > 1
                      else F.max(F.abs(terms[0]))).collect()[0]
     return float(row[0] or 0.0)
@@ -172,10 +177,58 @@ def radius_join(
     )
 
 
+def _near_groups(points: DataFrame, dim: int, width: float) -> DataFrame:
+    """Groups of up to ``GROUP_POINTS`` points that lie in one cell of the given width.
+
+    ``coords`` is the middle of the box around the members and ``reach`` the distance from there to its corners.
+    """
+    terms = coordinate_terms("coords", dim)
+    numbers = [t.alias(f"x{i}") for i, t in enumerate(terms)]
+    place = F.row_number().over(Window.partitionBy("_small").orderBy(*terms[:MAX_GRID_DIMS]))
+    placed = points.withColumn("_small", F.array(*[F.floor(t / F.lit(width)) for t in terms]))
+    boxes = placed.withColumn("_run", F.floor((place - 1) / GROUP_POINTS)).groupBy("_small", "_run").agg(
+        F.min("id").alias("id"),
+        F.array(*map(F.min, terms)).alias("_low"),
+        F.array(*map(F.max, terms)).alias("_high"),
+        F.sum("weight").alias("weight"),
+        F.count(F.lit(1)).alias("points"),
+        F.collect_list(F.struct(*numbers, "weight")).alias("members"),
+    )
+    corners = list(zip(coordinate_terms("_low", dim), coordinate_terms("_high", dim), strict=True))
+    groups = boxes.withColumn("coords", F.array(*[low + (high - low) / 2 for low, high in corners]))
+    sides = [F.greatest(m - low, high - m) for m, (low, high) in zip(terms, corners, strict=True)]
+    reach = F.sqrt(squared_distance(sides, [F.lit(0.0)] * dim))
+    return groups.select("id", "coords", "weight", "points", "members", reach.alias("reach"))
+
+
 def ball_weights(points: DataFrame, dim: int, radius: float, span: float | None = None) -> DataFrame:
-    """Per point: total weight and number of points within ``radius`` (itself included)."""
-    pairs = radius_join(points, points, dim, radius, span, right_cols=["weight"])
-    return pairs.groupBy(F.col("left_id").alias("id")).agg(
-        F.sum("right_weight").cast("long").alias("ball_weight"),
-        F.count(F.lit(1)).alias("neighbors"),
+    """Per point: total weight and number of points within ``radius`` (itself included).
+
+    Points near each other form small groups. A group wholly within a ball counts by its totals, and only members of
+    groups that the ball's edge can cut are compared one by one. So the work grows much slower than the number of
+    pairs where points lie dense.
+    """
+    if radius < 0:
+        raise ValueError("radius must be >= 0")
+    points = settled(points.select("id", "coords", "weight"))
+    if span is None:
+        span = coordinate_span(points, dim, dim)
+    diagonal = grid_width(radius, span) * GROUP_SPAN
+    groups = _near_groups(points, dim, diagonal / math.sqrt(dim))
+    # members lie within half a diagonal of the middle, and a little more as cell borders are rounded
+    near = radius_join(
+        groups, points, dim, radius + 0.51 * diagonal, span, left_cols=["reach", "weight", "points", "members"]
+    ).where(F.col("distance") - F.col("left_reach") <= F.lit(radius * (1.0 + CELL_MARGIN)))
+    whole = F.col("distance") + F.col("left_reach") <= F.lit(radius * (1.0 - CELL_MARGIN))
+    # a whole group stays one row without a member
+    counted = near.select(
+        F.col("right_id").alias("id"), "right_coords", "left_weight", "left_points",
+        F.explode_outer(F.when(~whole, F.col("left_members"))).alias("_member"),
+    )
+    single = F.col("_member").isNotNull()
+    member = [F.col(f"_member.x{i}") for i in range(dim)]
+    apart = F.sqrt(squared_distance(member, coordinate_terms("right_coords", dim)))
+    return counted.where(~single | (apart <= F.lit(float(radius)))).groupBy("id").agg(
+        F.sum(F.when(single, F.col("_member.weight")).otherwise(F.col("left_weight"))).cast("long").alias("ball_weight"),
+        F.sum(F.when(single, F.lit(1)).otherwise(F.col("left_points"))).cast("long").alias("neighbors"),
     )

@@ -37,6 +37,20 @@ def test_matches_sql(spark, sf001, odd, query, sql):
         assert_same(query(spark, folder), folder, sql)
 
 
+def test_ball_weights_join_groups_and_not_all_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    coords = np.concatenate([rng.normal(size=(1500, 2)), np.ones((300, 2)), rng.normal(0, 1e6, size=(20, 2))])
+    weights = rng.integers(0, 5, len(coords))
+    inside = np.sqrt(((coords[:, None] - coords[None]) ** 2).sum(2)) <= 2.0
+    joined, join = [], geo.radius_join
+    monkeypatch.setattr(geo, "radius_join", lambda *a, **more: joined.append(join(*a, **more)) or joined[0])
+    rows = [(i, p.tolist(), int(w)) for i, (p, w) in enumerate(zip(coords, weights, strict=True))]
+    got = geo.ball_weights(spark.createDataFrame(rows, "id long, coords array<double>, weight long"), 2, 2.0).collect()
+    want = [(i, int(w), int(n)) for i, (w, n) in enumerate(zip(inside @ weights, inside.sum(1), strict=True))]
+    assert sorted(map(tuple, got)) == want
+    assert joined[0].count() < inside.sum() / 10
+
+
 def test_closest_pair_joins_within_a_short_distance(spark, tmp_path, monkeypatch):
     rng = np.random.default_rng(3)
     coords = np.concatenate([rng.normal(size=(3000, 8)), rng.normal(0, 1e5, size=(5, 8))])
